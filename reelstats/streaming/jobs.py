@@ -111,46 +111,47 @@ HOURLY = T.StructType(
 )
 
 
-def _hourly_counter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    hour = int(key[0])
-    if state.hasTimedOut:
-        (count,) = state.get
-        state.remove()
-        yield pd.DataFrame({"hour": [hour], "rating_count": [int(count)], "final": [True]})
-        return
-    n = sum(len(b) for b in batches)
-    count = (state.get[0] if state.exists else 0) + n
-    state.update((count,))
-    # The window can no longer change once arrivals pass its end plus one day.
-    state.setTimeoutTimestamp((hour + HOUR + 86_400) * 1000 + 1)
-    yield pd.DataFrame({"hour": [hour], "rating_count": [int(count)], "final": [False]})
-
-
-def start_hourly_counts(ratings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_hourly_counts(
+    ratings: DataFrame, out: str, checkpoint: str, allowance: int = 86_400, available_now: bool = True
+) -> StreamingQuery:
     """Ratings per event-time hour [h, h+1h); a row counts only if it arrives
-    at most 24 hours after its hour ends.
-
-    The stream is in arrival order, so the arrival-time watermark is the
-    clock: when it passes an hour's end plus one day no further row can
-    count for it, and the hour is emitted as final. Until then every
-    micro-batch emits the hour's provisional count.
+    at most ``allowance`` seconds after its hour ends.
+
+    The acceptance rule is a per-row predicate on ``ts`` and
+    ``ingest_time``, so counts never depend on how rows are cut into
+    micro-batches. The streaming state is one counter per hour - a domain
+    bounded by the time span, not by the data volume - plus the latest
+    arrival per hour, which gives the arrival clock. The stream is in
+    arrival order, so once the clock passes an hour's end plus the
+    allowance the hour can no longer change and is marked ``final``. Every
+    micro-batch rewrites the hour table.
     """
     hour = F.floor(F.col("ts") / HOUR).cast("bigint") * HOUR
-    rows = (
-        ratings.where(F.col("ts").isNotNull())
-        .select(hour.alias("hour"), "ingest_time")
-        .where(F.col("ingest_time") <= F.timestamp_seconds(F.col("hour") + HOUR + 86_400))
-        .withWatermark("ingest_time", "1 second")
-    )
-    counted = rows.groupBy("hour").applyInPandasWithState(
-        _hourly_counter, HOURLY, "count long", "update", GroupStateTimeout.EventTimeTimeout
+    accepted = F.col("ingest_time") <= F.timestamp_seconds(hour + HOUR + allowance)
+    per_hour = ratings.groupBy(hour.alias("hour")).agg(
+        F.count(F.when(accepted, F.lit(1))).alias("rating_count"),
+        F.max("ingest_time").alias("last_arrival"),
     )
     sink = BatchFolders(out)
-    return _start(counted.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        clock = batch.agg(F.max("last_arrival").alias("clock"))
+        table = (
+            batch.where(F.col("hour").isNotNull() & (F.col("rating_count") > 0))
+            .crossJoin(F.broadcast(clock))  # one row
+            .select(
+                "hour",
+                "rating_count",
+                (F.col("clock") > F.timestamp_seconds(F.col("hour") + HOUR + allowance)).alias("final"),
+            )
+        )
+        sink.write(table, batch_id)
+
+    return _start(per_hour.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
 def hourly_counts_result(spark: SparkSession, out: str, final_only: bool = False) -> DataFrame:
-    rows = BatchFolders(out).latest_per_key(spark, HOURLY, ["hour"])
+    rows = BatchFolders(out).latest_snapshot(spark, HOURLY)
     if final_only:
         rows = rows.where("final")
     return rows.select(F.timestamp_seconds("hour").alias("window_start"), "rating_count")
@@ -266,32 +267,39 @@ SESSIONS = T.StructType(
 )
 
 
-def merge_sessions(sessions: list[tuple[int, int, int]], gap: int = SESSION_GAP) -> list[tuple[int, int, int]]:
-    """Merge (start, last, count) intervals whose neighbours are under ``gap`` apart."""
-    out: list[list[int]] = []
-    for start, last, count in sorted(sessions):
-        if out and start < out[-1][1] + gap:
-            out[-1][1] = max(out[-1][1], last)
-            out[-1][2] += count
-        else:
-            out.append([start, last, count])
-    return [tuple(s) for s in out]
-
-
-def _session_tracker(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user = int(key[0])
-    known = [tuple(s) for s in json.loads(state.get[0])] if state.exists else []
-    points = pd.concat([b["ts"] for b in batches], ignore_index=True).to_numpy()
-    merged = merge_sessions(known + [(int(t), int(t), 1) for t in points])
-    state.update((json.dumps(merged),))
-    yield pd.DataFrame(
-        {
-            "user_id": [user] * len(merged),
-            "session_start": [s[0] for s in merged],
-            "session_last": [s[1] for s in merged],
-            "rating_count": [s[2] for s in merged],
-        }
-    )
+def session_tracker(gap: int = SESSION_GAP):
+    """State function of ``start_user_sessions``: the session list of a user.
+
+    Sessions are ``(start, last, count)`` intervals; new ratings are merged
+    in and neighbours less than ``gap`` seconds apart are joined.
+    """
+
+    def merge(sessions):
+        out = []
+        for start, last, count in sorted(sessions):
+            if out and start < out[-1][1] + gap:
+                out[-1][1] = max(out[-1][1], last)
+                out[-1][2] += count
+            else:
+                out.append([start, last, count])
+        return out
+
+    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = int(key[0])
+        known = json.loads(state.get[0]) if state.exists else []
+        points = pd.concat([b["ts"] for b in batches], ignore_index=True).to_numpy()
+        merged = merge(known + [[int(t), int(t), 1] for t in points])
+        state.update((json.dumps(merged),))
+        yield pd.DataFrame(
+            {
+                "user_id": [user] * len(merged),
+                "session_start": [m[0] for m in merged],
+                "session_last": [m[1] for m in merged],
+                "rating_count": [m[2] for m in merged],
+            }
+        )
+
+    return track
 
 
 def start_user_sessions(ratings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -301,7 +309,7 @@ def start_user_sessions(ratings: DataFrame, out: str, checkpoint: str, available
     one interval list per user."""
     rows = ratings.where(F.col("ts").isNotNull()).select("user_id", "ts")
     tracked = rows.groupBy("user_id").applyInPandasWithState(
-        _session_tracker, SESSIONS, "sessions string", "update", GroupStateTimeout.NoTimeout
+        session_tracker(), SESSIONS, "sessions string", "update", GroupStateTimeout.NoTimeout
     )
     sink = BatchFolders(out)
     return _start(tracked.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint, available_now)
