@@ -7,12 +7,11 @@ on ``spark.sql.session.timeZone`` or on the machine's zone.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+# The epoch as a zone-less literal; a Python datetime would be read in the session zone.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
