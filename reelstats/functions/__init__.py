@@ -2,7 +2,7 @@
 
 from reelstats.functions.fields import (
     field_at,
-    field_count,
+    has_fields,
     parse_finite_double,
     parse_int32,
     parse_int64,
@@ -13,7 +13,7 @@ from reelstats.functions.time import local_month, local_year, epoch_to_local
 
 __all__ = [
     "field_at",
-    "field_count",
+    "has_fields",
     "parse_finite_double",
     "parse_int32",
     "parse_int64",

@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 
 FIELD_SEPARATOR = "::"
 
-# Integers: optional spaces around an optional sign and decimal digits.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
-# Decimal numbers: optional spaces, sign, fraction and exponent.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,38 +22,65 @@ def split_fields(line: Column | str) -> Column:
     return F.split(_col(line), FIELD_SEPARATOR, -1)
 
 
-def field_count(fields: Column) -> Column:
-    """Number of fields left after dropping empty fields at the end.
+def has_fields(fields: Column, k: int) -> Column:
+    """Whether at least ``k`` fields remain after dropping empty trailing ones,
+    i.e. some field at a zero-based position ``>= k - 1`` is non-empty.
 
-    It is the 1-based position of the last non-empty field, 0 when every
-    field is empty (for example a blank line).
+    Joining the fields from that position on gives non-empty text exactly
+    then; the test needs no lambda, so it stays inside generated code.
     """
-    return F.coalesce(
-        F.array_max(F.transform(fields, lambda x, i: F.when(x != "", i + 1).otherwise(0))),
-        F.lit(0),
-    )
+    tail = F.slice(fields, k, F.greatest(F.size(fields), F.lit(1)))
+    return F.array_join(tail, "") != F.lit("")
 
 
-def field_at(fields: Column, index: int, count: Column | None = None) -> Column:
+def field_at(fields: Column, index: int) -> Column:
     """Zero-based field ``index``; null when the line has too few fields."""
-    count = field_count(fields) if count is None else count
-    return F.when(count > index, F.get(fields, index))
+    return F.when(has_fields(fields, index + 1), F.get(fields, index))
+
+
+def _ends(text: Column) -> tuple[Column, Column]:
+    """Code points of the first and the last character (0 for empty text)."""
+    return F.ascii(text), F.ascii(F.substring(text, -1, 1))
+
+
+def _is_digit(code: Column) -> Column:
+    return code.between(48, 57)
+
+
+def _integer(text: Column, type_name: str) -> Column:
+    # Spark's cast accepts decimal digits with an optional sign and trims
+    # whitespace and control characters; checking that the space-trimmed text
+    # starts with a digit or sign and ends with a digit leaves exactly
+    # "optional spaces, optional sign, digits". No regular expression needed.
+    t = F.trim(text)
+    first, last = _ends(t)
+    value = t.try_cast(type_name)
+    return F.when((_is_digit(first) | first.isin(43, 45)) & _is_digit(last), value)
 
 
 def parse_int32(text: Column) -> Column:
-    """32-bit integer from text such as ``' 0042 '``; null when it is not one."""
-    return F.when(text.rlike(INTEGER_PATTERN), F.trim(text).try_cast("int"))
+    """32-bit integer from text such as ``' 0042 '``: optional spaces around an
+    optional sign and decimal digits; null when the text is not one or is out
+    of range."""
+    return _integer(text, "int")
 
 
 def parse_int64(text: Column) -> Column:
     """64-bit integer from text such as ``'1024142400'``; null when it is not one."""
-    return F.when(text.rlike(INTEGER_PATTERN), F.trim(text).try_cast("bigint"))
+    return _integer(text, "bigint")
 
 
 def parse_finite_double(text: Column) -> Column:
-    """Finite double from decimal text; null for NaN, infinities and junk."""
-    value = F.trim(text).try_cast("double")
+    """Finite double from decimal text (optional spaces, sign, fraction and
+    exponent, e.g. ``'4'``, ``' 3.5'``, ``'-1'``, ``'1e1'``); null for NaN,
+    infinities, type suffixes such as ``'4d'`` and other junk."""
+    t = F.trim(text)
+    first, last = _ends(t)
+    value = t.try_cast("double")
     return F.when(
-        text.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))),
+        (_is_digit(first) | first.isin(43, 45, 46))
+        & (_is_digit(last) | (last == 46))
+        & ~F.isnan(value)
+        & (F.abs(value) < F.lit(float("inf"))),
         value,
     )

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.fields import (
-    field_count,
+    field_at,
+    has_fields,
     parse_finite_double,
     parse_int32,
     parse_int64,
@@ -94,58 +95,80 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+def _parse_once(lines: DataFrame, build) -> DataFrame:
+    """Split every line once, then derive typed fields from the pieces.
+
+    The typed fields are computed in ordinary projections, where Spark
+    evaluates a shared sub-expression (the split, a trimmed field) once per
+    row. A one-row ``inline`` over the finished columns then acts as a
+    boundary: filters on the typed fields (valid / malformed) stay above
+    it, so the optimizer cannot inline the parsing into the filter and
+    evaluate it again for every reference.
+    """
+    pieces = lines.select("value", split_fields("value").alias("_f"))
+    typed = pieces.select("value", *build(F.col("_f")))
+    return typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in typed.columns]))))
+
+
 def parse_movie_lines(lines: DataFrame, source: str = "movie_lines") -> ParsedLines:
     """Check catalog lines and type them as ``movie_id INT, title, genres``."""
-    fields = split_fields("value")
-    df = lines.select("value", fields.alias("_f")).select(
-        "value", "_f", field_count(F.col("_f")).alias("_n")
-    )
-    movie_id = parse_int32(F.get(F.col("_f"), 0))
-    checked = df.select(
-        "value",
-        movie_id.alias("movie_id"),
-        F.get(F.col("_f"), 1).alias("title"),
-        F.get(F.col("_f"), 2).alias("genres"),
-        _first_reason(
-            (F.col("_n") < 3, "too_few_fields"),
-            (movie_id.isNull(), "bad_movie_id"),
-        ).alias(REASON),
-    )
-    return ParsedLines(checked, ("movie_id", "title", "genres"), source)
 
+    def build(f: Column) -> list[Column]:
+        movie_id = parse_int32(F.get(f, 0))
+        return [
+            movie_id.alias("movie_id"),
+            F.get(f, 1).alias("title"),
+            F.get(f, 2).alias("genres"),
+            _first_reason((~has_fields(f, 3), "too_few_fields"), (movie_id.isNull(), "bad_movie_id")).alias(REASON),
+        ]
+
+    return ParsedLines(_parse_once(lines, build), ("movie_id", "title", "genres"), source)
 
-def _rating_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("value", split_fields("value").alias("_f")).select(
-        "value", "_f", field_count(F.col("_f")).alias("_n")
+
+def _rating_columns(f: Column) -> tuple[Column, Column, Column, Column]:
+    return (
+        parse_int32(F.get(f, 0)),
+        parse_int32(F.get(f, 1)),
+        parse_finite_double(F.get(f, 2)),
+        parse_int64(F.get(f, 3)),
     )
 
 
+def _rating_reason(f: Column, user_id: Column, movie_id: Column, rating: Column, ts: Column | None) -> Column:
+    # A valid rating (or ts) is non-empty text, so a line whose needed fields
+    # all parse has enough fields; the field count is only computed to name
+    # the reason of an invalid line.
+    needed = 3 if ts is None else 4
+    ok = user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull()
+    checks = [
+        (~has_fields(f, needed), "too_few_fields"),
+        (user_id.isNull(), "bad_user_id"),
+        (movie_id.isNull(), "bad_movie_id"),
+        (rating.isNull(), "bad_rating"),
+    ]
+    if ts is not None:
+        ok = ok & ts.isNotNull()
+        checks.append((ts.isNull(), "bad_ts"))
+    return F.when(~ok, _first_reason(*checks))
+
+
 def parse_rating_lines(lines: DataFrame, source: str = "rating_lines") -> ParsedLines:
     """Check rating lines and type them as ``user_id INT, movie_id INT, rating``.
 
     Fields after the rating are ignored, so a missing or bad ``ts`` does not
     make the line malformed here.
     """
-    df = _rating_fields(lines)
-    f = F.col("_f")
-    user_id, movie_id, rating = (
-        parse_int32(F.get(f, 0)),
-        parse_int32(F.get(f, 1)),
-        parse_finite_double(F.get(f, 2)),
-    )
-    checked = df.select(
-        "value",
-        user_id.alias("user_id"),
-        movie_id.alias("movie_id"),
-        rating.alias("rating"),
-        _first_reason(
-            (F.col("_n") < 3, "too_few_fields"),
-            (user_id.isNull(), "bad_user_id"),
-            (movie_id.isNull(), "bad_movie_id"),
-            (rating.isNull(), "bad_rating"),
-        ).alias(REASON),
-    )
-    return ParsedLines(checked, ("user_id", "movie_id", "rating"), source)
+
+    def build(f: Column) -> list[Column]:
+        user_id, movie_id, rating, _ = _rating_columns(f)
+        return [
+            user_id.alias("user_id"),
+            movie_id.alias("movie_id"),
+            rating.alias("rating"),
+            _rating_reason(f, user_id, movie_id, rating, None).alias(REASON),
+        ]
+
+    return ParsedLines(_parse_once(lines, build), ("user_id", "movie_id", "rating"), source)
 
 
 def parse_timed_rating_lines(
@@ -156,28 +179,18 @@ def parse_timed_rating_lines(
     Output columns: ``user_id INT, movie_id INT, rating DOUBLE, ts BIGINT,
     month INT``. The month never depends on the session time zone.
     """
-    df = _rating_fields(lines)
-    f = F.col("_f")
-    user_id, movie_id, rating, ts = (
-        parse_int32(F.get(f, 0)),
-        parse_int32(F.get(f, 1)),
-        parse_finite_double(F.get(f, 2)),
-        parse_int64(F.get(f, 3)),
-    )
-    checked = df.select(
-        "value",
-        user_id.alias("user_id"),
-        movie_id.alias("movie_id"),
-        rating.alias("rating"),
-        ts.alias("ts"),
-        _first_reason(
-            (F.col("_n") < 4, "too_few_fields"),
-            (user_id.isNull(), "bad_user_id"),
-            (movie_id.isNull(), "bad_movie_id"),
-            (rating.isNull(), "bad_rating"),
-            (ts.isNull(), "bad_ts"),
-        ).alias(REASON),
-    ).withColumn("month", local_month("ts", tz))
+
+    def build(f: Column) -> list[Column]:
+        user_id, movie_id, rating, ts = _rating_columns(f)
+        return [
+            user_id.alias("user_id"),
+            movie_id.alias("movie_id"),
+            rating.alias("rating"),
+            ts.alias("ts"),
+            _rating_reason(f, user_id, movie_id, rating, ts).alias(REASON),
+        ]
+
+    checked = _parse_once(lines, build).withColumn("month", local_month("ts", tz))
     return ParsedLines(checked, ("user_id", "movie_id", "rating", "ts", "month"), source)
 
 
@@ -189,10 +202,7 @@ def line_field_split(lines: DataFrame, index: int = 2, number_type: str = "doubl
     rating rule for doubles and the id rule for integer types, null when
     the field is absent or not a number. Every line gives one row.
     """
-    fields = split_fields("value")
-    df = lines.select("value", fields.alias("_f")).select(
-        "value", F.when(field_count(F.col("_f")) > index, F.get(F.col("_f"), index)).alias("field")
-    )
+    df = _parse_once(lines, lambda f: [field_at(f, index).alias("field")])
     if number_type == "double":
         number = parse_finite_double(F.col("field"))
     elif number_type in ("int", "integer"):
@@ -214,35 +224,19 @@ def parse_rating_delivery(lines: DataFrame, tz: str = "UTC", source: str = "rati
     follows ``parse_rating_lines`` (ts optional) and ``timed`` follows
     ``parse_timed_rating_lines``. Jobs that need both read the lines once.
     """
-    df = _rating_fields(lines)
-    f = F.col("_f")
-    n = F.col("_n")
-    user_id, movie_id, rating, ts = (
-        parse_int32(F.get(f, 0)),
-        parse_int32(F.get(f, 1)),
-        parse_finite_double(F.get(f, 2)),
-        parse_int64(F.get(f, 3)),
-    )
-    checked = df.select(
-        "value",
-        user_id.alias("user_id"),
-        movie_id.alias("movie_id"),
-        rating.alias("rating"),
-        ts.alias("ts"),
-        _first_reason(
-            (n < 4, "too_few_fields"),
-            (user_id.isNull(), "bad_user_id"),
-            (movie_id.isNull(), "bad_movie_id"),
-            (rating.isNull(), "bad_rating"),
-            (ts.isNull(), "bad_ts"),
-        ).alias(REASON),
-        _first_reason(
-            (n < 3, "too_few_fields"),
-            (user_id.isNull(), "bad_user_id"),
-            (movie_id.isNull(), "bad_movie_id"),
-            (rating.isNull(), "bad_rating"),
-        ).alias(UNTIMED_REASON),
-    ).withColumn("month", local_month("ts", tz))
+
+    def build(f: Column) -> list[Column]:
+        user_id, movie_id, rating, ts = _rating_columns(f)
+        return [
+            user_id.alias("user_id"),
+            movie_id.alias("movie_id"),
+            rating.alias("rating"),
+            ts.alias("ts"),
+            _rating_reason(f, user_id, movie_id, rating, ts).alias(REASON),
+            _rating_reason(f, user_id, movie_id, rating, None).alias(UNTIMED_REASON),
+        ]
+
+    checked = _parse_once(lines, build).withColumn("month", local_month("ts", tz))
     untimed = ParsedLines(checked, ("user_id", "movie_id", "rating"), source, UNTIMED_REASON)
     timed = ParsedLines(checked, ("user_id", "movie_id", "rating", "ts", "month"), source, REASON)
     return untimed, timed
