@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.session import reliable_checkpoint
+
 
 def distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Estimated distinct ``value`` per ``key``; exact for small groups.
@@ -74,12 +76,9 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01, capacity: in
     """
     rows = df.where(F.col(col).isNotNull()).select(F.col(col).cast("bigint").alias(col))
     summaries = rows.mapInPandas(_misra_gries(col, capacity), "item bigint, count bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est"))
-    total = merged.where(F.col("item").isNull()).select(F.col("est").alias("_total"))
-    # ``total`` is a single row.
-    return (
-        merged.where(F.col("item").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("est") >= F.col("_total") * F.lit(0.75 * min_share))
-        .select(F.col("item").alias(col), F.col("est").alias("est_count"))
-    )
+    # At most ``capacity`` counters per task plus one total per task.
+    merged = reliable_checkpoint(summaries.groupBy("item").agg(F.sum("count").alias("est")))
+    total = merged.where(F.col("item").isNull()).agg(F.sum("est")).first()[0] or 0
+    return merged.where(
+        F.col("item").isNotNull() & (F.col("est") >= F.lit(0.75 * min_share * total))
+    ).select(F.col("item").alias(col), F.col("est").alias("est_count"))

@@ -35,10 +35,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reliable_checkpoint(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    The returned DataFrame's lineage starts at the written files, so later
+    plans stay short and a lost executor never forces a recomputation of
+    ``df``. Unlike ``DataFrame.checkpoint`` this runs one job, not two.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -135,17 +135,16 @@ def start_hourly_counts(
     sink = BatchFolders(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        clock = batch.agg(F.max("last_arrival").alias("clock"))
-        table = (
-            batch.where(F.col("hour").isNotNull() & (F.col("rating_count") > 0))
-            .crossJoin(F.broadcast(clock))  # one row
-            .select(
-                "hour",
-                "rating_count",
-                (F.col("clock") > F.timestamp_seconds(F.col("hour") + HOUR + allowance)).alias("final"),
-            )
+        batch = batch.persist()
+        clock = batch.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+        deadline = F.unix_micros(F.timestamp_seconds(F.col("hour") + HOUR + allowance))
+        table = batch.where(F.col("hour").isNotNull() & (F.col("rating_count") > 0)).select(
+            "hour",
+            "rating_count",
+            (F.lit(clock) > deadline).alias("final") if clock is not None else F.lit(False).alias("final"),
         )
         sink.write(table, batch_id)
+        batch.unpersist()
 
     return _start(per_hour.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 

@@ -166,3 +166,12 @@ def test_user_recommendations_exclude_rated(spark, sf001, ratings_pd):
     assert not any((u, m) in seen for u, m in got[["user_id", "movie_id"]].itertuples(index=False))
     assert (got.groupby("user_id").size() <= 10).all()
     assert set(got.user_id) == set(ratings_pd.user_id)
+
+
+def test_similarity_with_many_small_blocks(spark, sf001):
+    from compare import duckdb_connection, duckdb_rows
+    from reelstats.plans import graph_queries
+    from reelstats.plans.reference_sql import reference_sql
+
+    got = spark_rows(graph_queries.similar_movies_by_raters(spark, sf001, block_size=40))
+    assert got == duckdb_rows(duckdb_connection(sf001), reference_sql()["similar_movies_by_raters"])
