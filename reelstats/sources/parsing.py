@@ -95,60 +95,69 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def _parse_once(lines: DataFrame, build) -> DataFrame:
-    """Split every line once, then derive typed fields from the pieces.
-
-    The typed fields are computed in ordinary projections, where Spark
-    evaluates a shared sub-expression (the split, a trimmed field) once per
-    row. A one-row ``inline`` over the finished columns then acts as a
-    boundary: filters on the typed fields (valid / malformed) stay above
-    it, so the optimizer cannot inline the parsing into the filter and
-    evaluate it again for every reference.
+def _parse_once(lines: DataFrame, fields, reasons=lambda f: []) -> DataFrame:
+    """Split every line once, then derive typed fields and reasons.
+
+    ``fields(f)`` gives the typed columns from the split pieces ``f``;
+    ``reasons(f)`` gives columns that refer to those typed columns by name.
+    Both are ordinary projections, where Spark evaluates a shared
+    sub-expression once per row and the expression trees stay small. A
+    one-row ``inline`` over the finished columns then acts as a boundary:
+    filters on them (valid / malformed) stay above it, so the optimizer
+    cannot inline the parsing into the filter and evaluate it again for
+    every reference.
     """
     pieces = lines.select("value", split_fields("value").alias("_f"))
-    typed = pieces.select("value", *build(F.col("_f")))
-    return typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in typed.columns]))))
+    typed = pieces.select("value", "_f", *fields(F.col("_f")))
+    done = typed.select(*[c for c in typed.columns if c != "_f"], *reasons(F.col("_f")))
+    return done.select(F.inline(F.array(F.struct(*[F.col(c) for c in done.columns]))))
 
 
 def parse_movie_lines(lines: DataFrame, source: str = "movie_lines") -> ParsedLines:
     """Check catalog lines and type them as ``movie_id INT, title, genres``."""
 
-    def build(f: Column) -> list[Column]:
-        movie_id = parse_int32(F.get(f, 0))
+    def fields(f: Column) -> list[Column]:
+        return [parse_int32(F.get(f, 0)).alias("movie_id"), F.get(f, 1).alias("title"), F.get(f, 2).alias("genres")]
+
+    def reasons(f: Column) -> list[Column]:
         return [
-            movie_id.alias("movie_id"),
-            F.get(f, 1).alias("title"),
-            F.get(f, 2).alias("genres"),
-            _first_reason((~has_fields(f, 3), "too_few_fields"), (movie_id.isNull(), "bad_movie_id")).alias(REASON),
+            _first_reason(
+                (~has_fields(f, 3), "too_few_fields"), (F.col("movie_id").isNull(), "bad_movie_id")
+            ).alias(REASON)
         ]
 
-    return ParsedLines(_parse_once(lines, build), ("movie_id", "title", "genres"), source)
+    return ParsedLines(_parse_once(lines, fields, reasons), ("movie_id", "title", "genres"), source)
+
 
+def _rating_fields(timed: bool):
+    def fields(f: Column) -> list[Column]:
+        out = [
+            parse_int32(F.get(f, 0)).alias("user_id"),
+            parse_int32(F.get(f, 1)).alias("movie_id"),
+            parse_finite_double(F.get(f, 2)).alias("rating"),
+        ]
+        if timed:
+            out.append(parse_int64(F.get(f, 3)).alias("ts"))
+        return out
 
-def _rating_columns(f: Column) -> tuple[Column, Column, Column, Column]:
-    return (
-        parse_int32(F.get(f, 0)),
-        parse_int32(F.get(f, 1)),
-        parse_finite_double(F.get(f, 2)),
-        parse_int64(F.get(f, 3)),
-    )
+    return fields
 
 
-def _rating_reason(f: Column, user_id: Column, movie_id: Column, rating: Column, ts: Column | None) -> Column:
+def _rating_reason(f: Column, timed: bool) -> Column:
     # A valid rating (or ts) is non-empty text, so a line whose needed fields
-    # all parse has enough fields; the field count is only computed to name
+    # all parse has enough fields; the field count is only examined to name
     # the reason of an invalid line.
-    needed = 3 if ts is None else 4
+    user_id, movie_id, rating = F.col("user_id"), F.col("movie_id"), F.col("rating")
     ok = user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull()
     checks = [
-        (~has_fields(f, needed), "too_few_fields"),
+        (~has_fields(f, 4 if timed else 3), "too_few_fields"),
         (user_id.isNull(), "bad_user_id"),
         (movie_id.isNull(), "bad_movie_id"),
         (rating.isNull(), "bad_rating"),
     ]
-    if ts is not None:
-        ok = ok & ts.isNotNull()
-        checks.append((ts.isNull(), "bad_ts"))
+    if timed:
+        ok = ok & F.col("ts").isNotNull()
+        checks.append((F.col("ts").isNull(), "bad_ts"))
     return F.when(~ok, _first_reason(*checks))
 
 
@@ -158,17 +167,8 @@ def parse_rating_lines(lines: DataFrame, source: str = "rating_lines") -> Parsed
     Fields after the rating are ignored, so a missing or bad ``ts`` does not
     make the line malformed here.
     """
-
-    def build(f: Column) -> list[Column]:
-        user_id, movie_id, rating, _ = _rating_columns(f)
-        return [
-            user_id.alias("user_id"),
-            movie_id.alias("movie_id"),
-            rating.alias("rating"),
-            _rating_reason(f, user_id, movie_id, rating, None).alias(REASON),
-        ]
-
-    return ParsedLines(_parse_once(lines, build), ("user_id", "movie_id", "rating"), source)
+    checked = _parse_once(lines, _rating_fields(False), lambda f: [_rating_reason(f, False).alias(REASON)])
+    return ParsedLines(checked, ("user_id", "movie_id", "rating"), source)
 
 
 def parse_timed_rating_lines(
@@ -179,18 +179,8 @@ def parse_timed_rating_lines(
     Output columns: ``user_id INT, movie_id INT, rating DOUBLE, ts BIGINT,
     month INT``. The month never depends on the session time zone.
     """
-
-    def build(f: Column) -> list[Column]:
-        user_id, movie_id, rating, ts = _rating_columns(f)
-        return [
-            user_id.alias("user_id"),
-            movie_id.alias("movie_id"),
-            rating.alias("rating"),
-            ts.alias("ts"),
-            _rating_reason(f, user_id, movie_id, rating, ts).alias(REASON),
-        ]
-
-    checked = _parse_once(lines, build).withColumn("month", local_month("ts", tz))
+    checked = _parse_once(lines, _rating_fields(True), lambda f: [_rating_reason(f, True).alias(REASON)])
+    checked = checked.withColumn("month", local_month("ts", tz))
     return ParsedLines(checked, ("user_id", "movie_id", "rating", "ts", "month"), source)
 
 
@@ -224,19 +214,11 @@ def parse_rating_delivery(lines: DataFrame, tz: str = "UTC", source: str = "rati
     follows ``parse_rating_lines`` (ts optional) and ``timed`` follows
     ``parse_timed_rating_lines``. Jobs that need both read the lines once.
     """
-
-    def build(f: Column) -> list[Column]:
-        user_id, movie_id, rating, ts = _rating_columns(f)
-        return [
-            user_id.alias("user_id"),
-            movie_id.alias("movie_id"),
-            rating.alias("rating"),
-            ts.alias("ts"),
-            _rating_reason(f, user_id, movie_id, rating, ts).alias(REASON),
-            _rating_reason(f, user_id, movie_id, rating, None).alias(UNTIMED_REASON),
-        ]
-
-    checked = _parse_once(lines, build).withColumn("month", local_month("ts", tz))
+    checked = _parse_once(
+        lines,
+        _rating_fields(True),
+        lambda f: [_rating_reason(f, True).alias(REASON), _rating_reason(f, False).alias(UNTIMED_REASON)],
+    ).withColumn("month", local_month("ts", tz))
     untimed = ParsedLines(checked, ("user_id", "movie_id", "rating"), source, UNTIMED_REASON)
     timed = ParsedLines(checked, ("user_id", "movie_id", "rating", "ts", "month"), source, REASON)
     return untimed, timed
