@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.plans import reports
-from reelstats.session import path_exists, run_folder
+from reelstats.session import path_exists, reliable_checkpoint, run_folder
 from reelstats.sources import tables
 from reelstats.sources.lines import read_lines
 from reelstats.sources.parsing import (
@@ -135,9 +135,16 @@ def december_rating_ranking(spark: SparkSession, base: str, month: int = 12, tz:
 
 
 def movie_report_suite(spark: SparkSession, base: str) -> DataFrame:
-    """All seven reports' lines (``report, pos, line``) from one parse."""
+    """All seven reports' lines (``report, pos, line``) from one parse.
+
+    The rating delivery is parsed and reduced to per-movie stats once, and
+    the parsed catalog is kept once; both are written to the checkpoint
+    folder and every report reads them from there.
+    """
     d = Delivery.from_tables(spark, base)
-    return reports.report_lines(d.catalog(), d.stats())
+    catalog = reliable_checkpoint(d.catalog(), "suite-catalog")
+    stats = reliable_checkpoint(d.stats(), "suite-stats")
+    return reports.report_lines(catalog, stats)
 
 
 # Jobs ------------------------------------------------------------------------------
