@@ -73,3 +73,21 @@ def test_local_calendar_parts_ignore_session_zone(spark):
             assert [(r.m, r.ny, r.y) for r in rows] == [(11, 11, 2001), (12, 11, 2001), (1, 12, 2002), (1, 12, 1970), (None, None, None)]
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_load_job_writes_rows_and_quarantine(spark, scratch):
+    import os
+
+    from fixtures import write_text
+    from reelstats.plans.delivery_queries import run_load
+
+    # Made-up delivery with one malformed line.
+    path = write_text(os.path.join(scratch, "r.dat"), ["1::2::3::1007164800", "1::2::bad::1", "4::5::4.5"])
+    out = os.path.join(scratch, "typed")
+    run_load(spark, "timed_rating_lines", path, out)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(1, 2, 3.0, 1007164800, 12)]
+    assert sorted(r.reason for r in spark.read.parquet(out + ".quarantine").collect()) == ["bad_rating", "too_few_fields"]
+    with pytest.raises(FileExistsError):
+        run_load(spark, "timed_rating_lines", path, out)
+    with pytest.raises(Exception, match="1::2::bad::1"):
+        run_load(spark, "rating_lines", path, os.path.join(scratch, "strict"), strict=True)
