@@ -1,7 +1,8 @@
 """Approximate statistics with bounded state.
 
 * distinct counts use Spark's HyperLogLog++ aggregate (fixed-size registers
-  per group, merged in the two-phase aggregate);
+  per group, merged in the two-phase aggregate) for large groups and exact
+  counts for small ones;
 * quantiles use Spark's Greenwald-Khanna ``percentile_approx``;
 * heavy hitters use mergeable Misra-Gries summaries: every task keeps at
   most ``capacity`` counters while it streams its Arrow batches, and the
@@ -20,27 +21,38 @@ from pyspark.sql import functions as F
 from reelstats.session import reliable_checkpoint
 
 
-def distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Estimated distinct ``value`` per ``key``; exact for small groups.
+def distinct_per_key(
+    df: DataFrame, key: str, value: str, rsd: float = 0.01, sketch_from_rows: int = 1000, exact_below: int = 100
+) -> DataFrame:
+    """Distinct ``value`` per ``key``: exact for small groups, estimated for large.
 
-    The HyperLogLog++ estimate (relative standard deviation ``rsd``) is
-    replaced by an exact count where the estimate is below ``exact_below``;
-    only rows of those small groups are deduplicated exactly, so the exact
-    pass touches a bounded number of rows per group.
+    A first aggregate counts rows per key. Keys with at least
+    ``sketch_from_rows`` rows get a HyperLogLog++ estimate (relative standard
+    deviation ``rsd``); only those keys hold a sketch buffer, so map-side
+    memory is bounded by rows / ``sketch_from_rows`` sketches. All other keys,
+    and large keys whose estimate is below ``exact_below``, are counted
+    exactly from their deduplicated (key, value) pairs, which are few per key.
+    Returns ``key, _n``.
     """
-    rows = df.where(F.col(key).isNotNull())
-    est = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
+    rows = df.where(F.col(key).isNotNull()).select(key, value)
+    sizes = reliable_checkpoint(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), "distinct-sizes")
+    large = sizes.where(F.col("_rows") >= sketch_from_rows).select(key)
+    est = reliable_checkpoint(
+        rows.join(large, key, "left_semi").groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")),
+        "distinct-estimates",
+    )
+    exact_keys = sizes.where(F.col("_rows") < sketch_from_rows).select(key).unionByName(
+        est.where(F.col("_est") < exact_below).select(key)
+    )
     exact = (
-        rows.join(small, key, "left_semi")
+        rows.join(exact_keys, key, "left_semi")
         .where(F.col(value).isNotNull())
-        .select(key, value)
         .distinct()
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_exact"))
     )
-    return est.join(exact, key, "left").select(
-        key, F.coalesce(F.col("_exact"), F.when(F.col("_est") < exact_below, F.lit(0)), F.col("_est")).alias("_n")
+    return sizes.select(key).join(est, key, "left").join(exact, key, "left").select(
+        key, F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0)).alias("_n")
     )
 
 
