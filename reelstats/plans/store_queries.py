@@ -421,3 +421,35 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
         band = band.when(delay_us < F.lit(seconds * 1_000_000), name)
     band = band.otherwise("over_30d")
     return tables.ratings(spark, base).groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# The catalog's genre vocabulary (18 names), as used in the genre field.
+GENRE_VOCABULARY = [
+    "Action", "Adventure", "Animation", "Children's", "Comedy", "Crime", "Documentary", "Drama", "Fantasy",
+    "Film-Noir", "Horror", "Musical", "Mystery", "Romance", "Sci-Fi", "Thriller", "War", "Western",
+]
+
+
+def genre_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Genre names of the catalog that are not in the vocabulary.
+
+    One row per odd name (split on ``|``, taken exactly, empty names
+    dropped): ``catalog_rows`` counts catalog rows listing it and
+    ``canonical`` is the vocabulary name it equals after trimming spaces and
+    ignoring case, null when there is none (compounds such as
+    ``BlackComedy``, or ``(no genres listed)``). Substring genre filters
+    miss or over-match exactly these names.
+    """
+    vocabulary = spark.createDataFrame([(g, g.lower()) for g in GENRE_VOCABULARY], "canonical string, folded string")
+    names = (
+        tables.movies(spark, base)
+        .where(F.col("genres").isNotNull())
+        .select(F.explode(F.array_distinct(F.filter(F.split("genres", r"\|", -1), lambda x: x != ""))).alias("genre"))
+        .where(~F.col("genre").isin(GENRE_VOCABULARY))
+        .groupBy("genre")
+        .agg(F.count(F.lit(1)).alias("catalog_rows"))
+    )
+    # The vocabulary has 18 rows.
+    return names.join(F.broadcast(vocabulary), F.lower(F.trim("genre")) == F.col("folded"), "left").select(
+        "genre", "catalog_rows", "canonical"
+    )
