@@ -165,20 +165,27 @@ def start_rating_dedup(ratings: DataFrame, out: str, checkpoint: str, available_
     """Append each distinct rating (equal user, movie, rating and ts, null
     equal to null and NaN to NaN) once, with its earliest arrival time.
 
-    Per micro-batch: the earliest copy of every key in the batch, minus the
-    keys already written by earlier batches (an anti-join with the output
-    table; grouping and joining treat nulls and NaN as equal keys).
+    A streaming aggregate keeps, per rating key, the earliest ``ingest_time``
+    and the first and last micro-batch times in which the key occurred
+    (``current_timestamp()`` is fixed per micro-batch and replayed with it
+    after a restart). In update mode each micro-batch reports only the keys
+    it touched; a key is new exactly when its first and last batch times are
+    equal, and only those rows are appended. The state lives in Spark's state
+    store, keyed by the rating, so no micro-batch rereads earlier output.
     """
+    keyed = ratings.withColumn("_batch_time", F.current_timestamp())
+    firsts = keyed.groupBy(*RATING_KEY).agg(
+        F.min("ingest_time").alias("ingest_time"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_last_batch"),
+    )
     sink = BatchFolders(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy(*RATING_KEY).agg(F.min("ingest_time").alias("ingest_time"))
-        seen = sink.all_rows(spark, schema.RATINGS, before=batch_id).select(*RATING_KEY)
-        fresh = first.join(seen, [first[c].eqNullSafe(seen[c]) for c in RATING_KEY], "left_anti")
+        fresh = batch.where(F.col("_first_batch") == F.col("_last_batch"))
         sink.write(fresh.select(*schema.RATINGS.fieldNames()), batch_id)
 
-    return _start(ratings.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _start(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def rating_dedup_result(spark: SparkSession, out: str) -> DataFrame:

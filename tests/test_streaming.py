@@ -99,3 +99,33 @@ def test_rating_ingest_and_catalog_upsert(spark, scratch, data_root):
     spark.read.parquet(f"{data_root}/sf0.01/movie_lines.parquet").coalesce(1).write.text(mland)
     jobs.start_catalog_upsert(jobs.read_line_stream(spark, mland), store, os.path.join(scratch, "q"), os.path.join(scratch, "c2")).awaitTermination()
     assert spark_rows(stores.read_catalog(spark, store)) == expected(data_root, "catalog_delivery_merge")
+
+
+def test_dedup_keeps_earliest_copy_across_batches(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up arrivals: key A twice in the first file (later copy first), a
+    # NaN-rated key B, and a redelivery of A in the second file.
+    def file(i, rows):
+        t = pa.table(
+            {
+                "user_id": pa.array([r[0] for r in rows], pa.int64()),
+                "movie_id": pa.array([r[1] for r in rows], pa.int64()),
+                "rating": pa.array([r[2] for r in rows], pa.float64()),
+                "ts": pa.array([r[3] for r in rows], pa.int64()),
+                "ingest_time": pa.array([dt.datetime(2020, 1, 1, 0, 0, r[4]) for r in rows], pa.timestamp("us", tz="UTC")),
+            }
+        )
+        path = os.path.join(scratch, "in", f"f{i}.parquet")
+        pq.write_table(t, path)
+        os.utime(path, (2_000_000 + i, 2_000_000 + i))
+
+    os.makedirs(os.path.join(scratch, "in"))
+    file(0, [(1, 2, 4.0, 100, 5), (1, 2, 4.0, 100, 3), (3, None, float("nan"), None, 4)])
+    file(1, [(1, 2, 4.0, 100, 9), (3, None, float("nan"), None, 10)])
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.start_rating_dedup(jobs.read_rating_stream(spark, os.path.join(scratch, "in")), out, ckpt).awaitTermination()
+    rows = sorted((r.user_id, r.ingest_time.second) for r in jobs.rating_dedup_result(spark, out).collect())
+    assert rows == [(1, 3), (3, 4)]
