@@ -64,3 +64,33 @@ def write_text(path: str, lines: list[str]) -> str:
     with open(path, "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
     return path
+
+
+def write_ratings(folder: str, rows: list[tuple]) -> str:
+    """Write ``(user_id, movie_id, rating, ts, ingest_second)`` rows as ``ratings``."""
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    table = pa.table(
+        {
+            "user_id": pa.array([r[0] for r in rows], pa.int64()),
+            "movie_id": pa.array([r[1] for r in rows], pa.int64()),
+            "rating": pa.array([r[2] for r in rows], pa.float64()),
+            "ts": pa.array([r[3] for r in rows], pa.int64()),
+            "ingest_time": pa.array([base + dt.timedelta(seconds=r[4]) for r in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(table, f"{folder}/ratings.parquet")
+    return folder
+
+
+def write_movies(folder: str, rows: list[tuple]) -> str:
+    table = pa.table(
+        {
+            "movie_id": pa.array([r[0] for r in rows], pa.int64()),
+            "title": pa.array([r[1] for r in rows], pa.string()),
+            "genres": pa.array([r[2] for r in rows], pa.string()),
+        }
+    )
+    pq.write_table(table, f"{folder}/movies.parquet")
+    return folder
