@@ -13,20 +13,16 @@ at a time.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelstats import schema
 from reelstats.functions.time import local_month
 from reelstats.operators.cleaning import usable_ratings
 from reelstats.operators.selection import filter_genre
+from reelstats.operators.sessions import sessionize
 from reelstats.sources import stores
 from reelstats.sources.parsing import parse_movie_lines, parse_timed_rating_lines
 from reelstats.streaming.sinks import BatchFolders
@@ -263,70 +259,36 @@ def enriched_result(spark: SparkSession, out: str) -> DataFrame:
 
 # Sessions per user --------------------------------------------------------------------
 
-SESSIONS = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("session_start", T.LongType()),
-        T.StructField("session_last", T.LongType()),
-        T.StructField("rating_count", T.LongType()),
-    ]
+USER_EVENTS = T.StructType(
+    [T.StructField("user_id", T.LongType()), T.StructField("ts", T.LongType()), T.StructField("n", T.LongType())]
 )
 
 
-def session_tracker(gap: int = SESSION_GAP):
-    """State function of ``start_user_sessions``: the session list of a user.
+def start_user_sessions(ratings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the per-user event log that sessions are cut from.
 
-    Sessions are ``(start, last, count)`` intervals; new ratings are merged
-    in and neighbours less than ``gap`` seconds apart are joined.
+    Each micro-batch appends its ratings as ``user_id, ts, n`` rows (equal
+    timestamps of a user folded together), exactly once. Sessions - runs of
+    a user's ratings less than 30 minutes apart - are cut from the whole log
+    by ``user_sessions_result``, so late rows extend or join sessions
+    whenever they arrive, and no task ever holds one user's full history.
     """
+    sink = BatchFolders(out)
 
-    def merge(sessions):
-        out = []
-        for start, last, count in sorted(sessions):
-            if out and start < out[-1][1] + gap:
-                out[-1][1] = max(out[-1][1], last)
-                out[-1][2] += count
-            else:
-                out.append([start, last, count])
-        return out
-
-    def track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        known = json.loads(state.get[0]) if state.exists else []
-        points = pd.concat([b["ts"] for b in batches], ignore_index=True).to_numpy()
-        merged = merge(known + [[int(t), int(t), 1] for t in points])
-        state.update((json.dumps(merged),))
-        yield pd.DataFrame(
-            {
-                "user_id": [user] * len(merged),
-                "session_start": [m[0] for m in merged],
-                "session_last": [m[1] for m in merged],
-                "rating_count": [m[2] for m in merged],
-            }
-        )
-
-    return track
-
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = batch.where(F.col("ts").isNotNull()).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+        sink.write(events, batch_id)
 
-def start_user_sessions(ratings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Sessions per user: ratings less than 30 minutes apart (by ``ts``) share
-    a session. Late rows may extend or join sessions, so each micro-batch
-    rewrites the complete session list of the users it touched; state holds
-    one interval list per user."""
-    rows = ratings.where(F.col("ts").isNotNull()).select("user_id", "ts")
-    tracked = rows.groupBy("user_id").applyInPandasWithState(
-        session_tracker(), SESSIONS, "sessions string", "update", GroupStateTimeout.NoTimeout
-    )
-    sink = BatchFolders(out)
-    return _start(tracked.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint, available_now)
+    return _start(ratings.select("user_id", "ts").writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def user_sessions_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = BatchFolders(out).latest_per_key(spark, SESSIONS, ["user_id"])
-    return rows.select(
+def user_sessions_result(spark: SparkSession, out: str, gap: int = SESSION_GAP) -> DataFrame:
+    events = BatchFolders(out).all_rows(spark, USER_EVENTS)
+    sessions = sessionize(events, gap, weight="n")
+    return sessions.select(
         "user_id",
         F.timestamp_seconds("session_start").alias("session_start"),
-        F.timestamp_seconds(F.col("session_last") + SESSION_GAP).alias("session_end"),
+        F.timestamp_seconds(F.col("session_last") + gap).alias("session_end"),
         "rating_count",
     )
 
