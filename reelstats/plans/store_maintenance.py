@@ -8,7 +8,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats import schema
 from reelstats.session import run_folder
 from reelstats.sources import stores, tables
 from reelstats.sources.parsing import parse_movie_lines, parse_timed_rating_lines

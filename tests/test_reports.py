@@ -16,14 +16,6 @@ def edge(scratch):
     return write_delivery(scratch, EDGE_MOVIES, EDGE_RATINGS)
 
 
-def titles(rows, col="title"):
-    return [getattr(r, col) for r in rows]
-
-
-def ordered(df, *cols):
-    return [tuple(r) for r in df.collect()]
-
-
 def test_most_rated_movies_order_and_ties(spark, edge):
     rows = rj.most_rated_movies(spark, edge).collect()
     assert [(r.title, r.rating_count) for r in rows[:3]] == [
