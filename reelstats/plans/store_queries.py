@@ -453,3 +453,28 @@ def genre_name_variants(spark: SparkSession, base: str) -> DataFrame:
     return names.join(F.broadcast(vocabulary), F.lower(F.trim("genre")) == F.col("folded"), "left").select(
         "genre", "catalog_rows", "canonical"
     )
+
+
+HALF_STARS_FROM = 1043884800  # 2003-02-01T00:00:00Z: half stars are allowed from then on
+
+
+def half_star_ratings_before_2003(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Per calendar month before February 2003 (UTC instants), usable
+    ratings on the 0.5-5 scale and how many of them are half stars, which
+    the rating scale of that era did not offer.
+
+    One row per (year, month) with at least one such rating: ``ratings``
+    counts on-scale usable ratings, ``half_stars`` those ending in .5.
+    """
+    r = F.col("rating")
+    local = epoch_to_local("ts", tz)
+    on_scale = (r >= 0.5) & (r <= 5.0) & (F.floor(r * 2) == r * 2)
+    return (
+        usable_ratings(tables.ratings(spark, base))
+        .where(F.col("ts").isNotNull() & (F.col("ts") < HALF_STARS_FROM) & on_scale)
+        .groupBy(F.year(local).alias("year"), F.month(local).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.count(F.when(F.floor(r) != r, F.lit(1))).alias("half_stars"),
+        )
+    )
