@@ -57,9 +57,18 @@ def merge_catalog_delivery(
 
 
 def catalog_delivery_merge(spark: SparkSession, base: str) -> DataFrame:
-    """The catalog store after upserting the catalog delivery."""
-    parsed = parse_movie_lines(tables.movie_lines(spark, base))
-    return stores.merge_catalog(tables.movies(spark, base), parsed.valid())
+    """The catalog store after upserting the catalog delivery.
+
+    A versioned catalog store in the shared checkpoint folder starts with
+    the stored catalog as version 1; the delivery is merged into it as
+    version 2 (malformed lines to a quarantine folder) and the latest
+    version is returned.
+    """
+    folder = run_folder(spark, "catalog-store")
+    store = f"{folder}/store"
+    stores.write_catalog_version(tables.movies(spark, base), store)
+    merge_catalog_delivery(spark, store, tables.movie_lines(spark, base), f"{folder}/quarantine")
+    return stores.read_catalog(spark, store)
 
 
 def delivery_fingerprint(lines: DataFrame) -> str:
