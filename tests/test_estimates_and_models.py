@@ -175,3 +175,12 @@ def test_similarity_with_many_small_blocks(spark, sf001):
 
     got = spark_rows(graph_queries.similar_movies_by_raters(spark, sf001, block_size=40))
     assert got == duckdb_rows(duckdb_connection(sf001), reference_sql()["similar_movies_by_raters"])
+
+
+def test_similarity_with_hot_movies_joined(spark, sf001):
+    from compare import duckdb_connection, duckdb_rows
+    from reelstats.plans import graph_queries
+    from reelstats.plans.reference_sql import reference_sql
+
+    got = spark_rows(graph_queries.similar_movies_by_raters(spark, sf001, block_size=40, hot_raters=30))
+    assert got == duckdb_rows(duckdb_connection(sf001), reference_sql()["similar_movies_by_raters"])
