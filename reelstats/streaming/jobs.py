@@ -102,9 +102,15 @@ def most_rated_result(spark: SparkSession, out: str) -> DataFrame:
 
 # Hourly counts with a one-day allowance for late rows -------------------------------
 
-HOURLY = T.StructType(
-    [T.StructField("hour", T.LongType()), T.StructField("rating_count", T.LongType()), T.StructField("final", T.BooleanType())]
+HOURLY_TABLE = T.StructType(
+    [
+        T.StructField("hour", T.LongType()),
+        T.StructField("rating_count", T.LongType()),
+        T.StructField("final", T.BooleanType()),
+        T.StructField("clock", T.LongType()),
+    ]
 )
+HOURLY_FINAL = T.StructType([T.StructField("hour", T.LongType()), T.StructField("rating_count", T.LongType())])
 
 
 def start_hourly_counts(
@@ -119,8 +125,9 @@ def start_hourly_counts(
     bounded by the time span, not by the data volume - plus the latest
     arrival per hour, which gives the arrival clock. The stream is in
     arrival order, so once the clock passes an hour's end plus the
-    allowance the hour can no longer change and is marked ``final``. Every
-    micro-batch rewrites the hour table.
+    allowance the hour can no longer change: it is marked ``final`` in the
+    hour table, which every micro-batch rewrites, and appended once to the
+    final-hours table in the micro-batch that closed it.
     """
     hour = F.floor(F.col("ts") / HOUR).cast("bigint") * HOUR
     accepted = F.col("ingest_time") <= F.timestamp_seconds(hour + HOUR + allowance)
@@ -128,27 +135,43 @@ def start_hourly_counts(
         F.count(F.when(accepted, F.lit(1))).alias("rating_count"),
         F.max("ingest_time").alias("last_arrival"),
     )
-    sink = BatchFolders(out)
+    table, finals = BatchFolders(f"{out}/hours"), BatchFolders(f"{out}/final")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
-        clock = batch.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
-        deadline = F.unix_micros(F.timestamp_seconds(F.col("hour") + HOUR + allowance))
-        table = batch.where(F.col("hour").isNotNull() & (F.col("rating_count") > 0)).select(
-            "hour",
-            "rating_count",
-            (F.lit(clock) > deadline).alias("final") if clock is not None else F.lit(False).alias("final"),
-        )
-        sink.write(table, batch_id)
-        batch.unpersist()
+        try:
+            clock = batch.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+            earlier = [b for b in table.committed(spark) if b < batch_id]
+            previous = None
+            if earlier:
+                previous = (
+                    spark.read.schema(HOURLY_TABLE).parquet(table.folder(earlier[-1])).agg(F.max("clock")).first()[0]
+                )
+            deadline = F.unix_micros(F.timestamp_seconds(F.col("hour") + HOUR + allowance))
+            final_now = (F.lit(clock) > deadline) if clock is not None else F.lit(False)
+            final_before = (F.lit(previous) > deadline) if previous is not None else F.lit(False)
+            hours = batch.where(F.col("hour").isNotNull() & (F.col("rating_count") > 0)).select(
+                "hour", "rating_count", final_now.alias("final"), F.lit(clock).cast("bigint").alias("clock")
+            )
+            table.write(hours, batch_id)
+            # Hours that became final with this micro-batch are appended once.
+            finals.write(hours.where(F.col("final") & ~final_before).select("hour", "rating_count"), batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(per_hour.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
-def hourly_counts_result(spark: SparkSession, out: str, final_only: bool = False) -> DataFrame:
-    rows = BatchFolders(out).latest_snapshot(spark, HOURLY)
-    if final_only:
-        rows = rows.where("final")
+def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
+    """Every hour with a counted row, from the latest hour table (final or not)."""
+    rows = BatchFolders(f"{out}/hours").latest_snapshot(spark, HOURLY_TABLE)
+    return rows.select(F.timestamp_seconds("hour").alias("window_start"), "rating_count")
+
+
+def hourly_final_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Hours emitted once they could no longer change, each exactly once."""
+    rows = BatchFolders(f"{out}/final").all_rows(spark, HOURLY_FINAL)
     return rows.select(F.timestamp_seconds("hour").alias("window_start"), "rating_count")
 
 

@@ -61,8 +61,9 @@ def test_most_rated_restart(spark, landing, scratch, data_root):
 def test_hourly_counts_restart(spark, landing, scratch, data_root):
     out = run_in_two_steps(spark, landing, scratch, jobs.start_hourly_counts)
     assert spark_rows(jobs.hourly_counts_result(spark, out)) == expected(data_root, "stream_hourly_rating_counts")
-    final = jobs.hourly_counts_result(spark, out, final_only=True).count()
-    assert 0 < final <= jobs.hourly_counts_result(spark, out).count()
+    finals = spark_rows(jobs.hourly_final_windows(spark, out))
+    assert len(finals) == len(set(finals)) > 0  # each closed hour emitted once
+    assert set(finals) <= set(spark_rows(jobs.hourly_counts_result(spark, out)))
 
 
 def test_dedup_restart(spark, landing, scratch, data_root):
