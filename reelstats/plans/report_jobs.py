@@ -243,7 +243,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--strict", action="store_true")
     parser.add_argument("--tz", default="UTC")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"reelstats-{args.report}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"reelstats-{args.report}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.report == "suite":
         run_report_suite(spark, args.movies_path, args.ratings_path, args.output_path, args.format, args.strict, tz=args.tz)
     else:
