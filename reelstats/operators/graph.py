@@ -3,10 +3,10 @@
 Vertices are users and movies, edges are (user, movie) rating pairs. Each
 movie starts with its own id as label. A round sets every user's label to
 the smallest label among its movies and then every movie's label to the
-smallest label among its users (and itself). Labels only decrease, and at
-the fixed point every vertex holds the smallest movie id of its component.
-Rounds needed grow with the component diameter, which is small for rating
-graphs. Every round is two joins with the (vertex-sized) label tables and
+smallest label among its users (and itself), and then, because labels are
+movie ids of the same component, to the label of its label (pointer
+jumping), which halves label chains. Labels only decrease, and at the fixed
+point every vertex holds the smallest movie id of its component. Every round is two joins with the (vertex-sized) label tables and
 two two-phase aggregations; label tables are checkpointed each round.
 """
 
@@ -19,28 +19,38 @@ from pyspark.sql import functions as F
 from reelstats.session import reliable_checkpoint
 
 
-def bipartite_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``kind, id, component`` for every user and movie of ``user_id, movie_id`` edges."""
-    e = reliable_checkpoint(edges.select("user_id", "movie_id").distinct())
+def bipartite_components(edges: DataFrame) -> DataFrame:
+    """``kind, id, component`` for every user and movie of ``user_id, movie_id`` edges.
+
+    Runs until no movie label changes; labels only decrease, so it ends.
+    """
+    e = reliable_checkpoint(edges.select("user_id", "movie_id").distinct(), "components-edges")
     e.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        movies = reliable_checkpoint(e.select("movie_id").distinct().withColumn("label", F.col("movie_id")))
-        users = None
-        for _ in range(max_rounds):
+        movies = reliable_checkpoint(
+            e.select("movie_id").distinct().withColumn("label", F.col("movie_id")), "components-labels"
+        )
+        while True:
             users = e.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
-            new_movies = (
-                e.join(users, "user_id")
-                .groupBy("movie_id")
-                .agg(F.min("label").alias("nl"))
-                .join(movies, "movie_id")
-                .select("movie_id", F.least("nl", "label").alias("label"), (F.col("nl") < F.col("label")).alias("moved"))
+            spread = e.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("nl")).join(movies, "movie_id")
+            spread = spread.select("movie_id", F.least("nl", "label").alias("label"), F.col("label").alias("before"))
+            # Pointer jumping: a movie's label is itself a movie of the same
+            # component, whose own label is as good; chains shrink by half.
+            parents = spread.select(F.col("movie_id").alias("label"), F.col("label").alias("parent_label"))
+            jumped = spread.join(parents, "label", "left").select(
+                "movie_id", F.least("label", F.coalesce("parent_label", "label")).alias("label"), "before"
+            )
+            new_movies = reliable_checkpoint(
+                jumped.select("movie_id", "label", (F.col("label") < F.col("before")).alias("moved")),
+                "components-labels",
             )
-            new_movies = reliable_checkpoint(new_movies)
             moved = new_movies.where(F.col("moved")).limit(1).count()
             movies = new_movies.drop("moved")
             if moved == 0:
                 break
-        users = reliable_checkpoint(users)
+        users = reliable_checkpoint(
+            e.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label")), "components-users"
+        )
         return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("label").alias("component")).unionByName(
             movies.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), F.col("label").alias("component"))
         )
