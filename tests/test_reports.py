@@ -158,3 +158,34 @@ def test_suite_job_writes_every_report(spark, scratch):
     q4 = [l.rstrip("\n") for f in sorted(os.listdir(f"{out}/good_comedy_movie_count")) if f.startswith("part-")
           for l in open(f"{out}/good_comedy_movie_count/{f}")]
     assert q4 == ["(totalComedyMovies,5)"]
+
+
+def test_malformed_variants_in_reports(spark, scratch):
+    # Made-up odd lines appended to the edge case.
+    movies = EDGE_MOVIES + ["", "11::NoGenre::", "12::A::B::Comedy", "13::::Comedy"]
+    ratings = EDGE_RATINGS + ["x::1::4::1024142400", "1::1::bad::1024142400", "1::1::4", "1::001::4::1024142400", "1::6::NaN::1024142400", ""]
+    base = write_delivery(scratch, movies, ratings)
+    # "1::1::4" (no ts) and "1::001::4::..." both count for movie 1.
+    top = {r.title: r.rating_count for r in rj.most_rated_movies(spark, base).collect()}
+    assert top["Alpha (1995)"] == 7
+    # "12::A::B::Comedy" has title A and genres B; "13::::Comedy" an empty title, unrated.
+    assert "A" not in top and "" not in top
+    # NaN is malformed, so Flop (6) still has no good rating.
+    assert rj.good_comedy_title_count(spark, base).collect()[0].total == 4
+    # Only the timed line "1::001::4::1024142400" (June) joins the December-free Alpha set.
+    assert [(r.title, r.rating_sum) for r in rj.top_romance_december(spark, base).collect()] == [
+        ("Alpha (1995)", 6.0),
+        ("Gamma: Part II (1997)", 5.0),
+    ]
+
+
+def test_month_ratings_in_another_zone(spark, scratch):
+    from fixtures import write_ratings
+    from reelstats.plans import store_queries
+
+    # Made-up instants around New Year: 2002-01-01T03:00Z is still December in New York.
+    write_ratings(scratch, [(1, 1, 3.0, 1009843200 + 3 * 3600, 1), (2, 1, 3.0, 1009843200 + 6 * 3600, 2), (3, 1, 3.0, None, 3)])
+    utc = store_queries.month_ratings(spark, scratch).collect()
+    ny = store_queries.month_ratings(spark, scratch, tz="America/New_York").collect()
+    assert utc == []
+    assert [r.user_id for r in ny] == [1]
