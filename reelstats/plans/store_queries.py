@@ -416,7 +416,15 @@ LATE_BANDS = [
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Rows per arrival-delay band (ingest_time minus the rating instant)."""
     delay_us = F.unix_micros("ingest_time") - F.col("ts") * F.lit(1_000_000)
-    band = F.when(F.col("ts").isNull(), "unknown").when(delay_us < 0, "negative")
+    # Instants beyond +-9e12 s would overflow in microseconds; they lie far
+    # after or before any arrival time.
+    far = 9_000_000_000_000
+    band = (
+        F.when(F.col("ts").isNull(), "unknown")
+        .when(F.col("ts") > far, "negative")
+        .when(F.col("ts") < -far, "over_30d")
+        .when(delay_us < 0, "negative")
+    )
     for name, seconds in LATE_BANDS:
         band = band.when(delay_us < F.lit(seconds * 1_000_000), name)
     band = band.otherwise("over_30d")

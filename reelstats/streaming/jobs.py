@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats import schema
-from reelstats.functions.time import local_month
+from reelstats.functions.time import in_calendar, local_month
 from reelstats.operators.cleaning import usable_ratings
 from reelstats.operators.selection import filter_genre
 from reelstats.operators.sessions import sessionize
@@ -129,7 +129,8 @@ def start_hourly_counts(
     hour table, which every micro-batch rewrites, and appended once to the
     final-hours table in the micro-batch that closed it.
     """
-    hour = F.floor(F.col("ts") / HOUR).cast("bigint") * HOUR
+    # Instants without a calendar date (outside years 1-9999) have no hour window.
+    hour = F.when(in_calendar("ts"), F.floor(F.col("ts") / HOUR).cast("bigint") * HOUR)
     accepted = F.col("ingest_time") <= F.timestamp_seconds(hour + HOUR + allowance)
     per_hour = ratings.groupBy(hour.alias("hour")).agg(
         F.count(F.when(accepted, F.lit(1))).alias("rating_count"),
@@ -299,7 +300,8 @@ def start_user_sessions(ratings: DataFrame, out: str, checkpoint: str, available
     sink = BatchFolders(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = batch.where(F.col("ts").isNotNull()).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+        # Sessions are reported as timestamps, so instants need a calendar date.
+        events = batch.where(in_calendar("ts")).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
         sink.write(events, batch_id)
 
     return _start(ratings.select("user_id", "ts").writeStream.foreachBatch(write), checkpoint, available_now)

@@ -91,3 +91,9 @@ def test_load_job_writes_rows_and_quarantine(spark, scratch):
         run_load(spark, "timed_rating_lines", path, out)
     with pytest.raises(Exception, match="1::2::bad::1"):
         run_load(spark, "rating_lines", path, os.path.join(scratch, "strict"), strict=True)
+
+
+def test_far_instants_have_no_month(spark):
+    # Made-up line with a 64-bit ts far beyond any calendar date.
+    parsed = parse_timed_rating_lines(lines(spark, ["1::2::3::9000000000000000", "1::2::3::1007164800"]))
+    assert [(r.ts, r.month) for r in parsed.valid().collect()] == [(9000000000000000, None), (1007164800, 12)]
