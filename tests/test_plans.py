@@ -34,10 +34,19 @@ def test_only_needed_columns_are_read(spark, sf001):
     assert "ReadSchema: struct<movie_id:bigint>" in text
 
 
+def simple_plan(df) -> list[str]:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue().splitlines()
+
+
 def test_reports_aggregate_before_joining(spark, sf001):
-    text = plan(report_jobs.most_rated_movies(spark, sf001))
-    # The ratings reach the join as one row per movie id (an aggregate below it).
-    join_at = text.index("Join")
-    assert "HashAggregate" in text[text.index("Scan parquet") :]
+    lines = simple_plan(report_jobs.most_rated_movies(spark, sf001))
+    text = "\n".join(lines)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert join_at > 0
+    join = next(i for i, l in enumerate(lines) if "Join" in l)
+    scan = next(i for i, l in enumerate(lines) if "Scan parquet" in l and "rating_lines" in l)
+    # Between the join and the rating-lines scan the plan aggregates per movie id.
+    between = lines[join + 1 : scan]
+    assert any("HashAggregate(keys=[movie_id" in l and "count(1)" in l for l in between)
