@@ -77,17 +77,21 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def cluster_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def cluster_settings(
+    input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20, max_shuffle_partitions: int = 100_000
+) -> dict[str, str]:
     """Spark settings sized for an input of ``input_bytes`` on ``cores`` cores.
 
     Scan splits and shuffle partitions aim at ``target_partition_bytes``
     each (so a task's data fits executor memory and spills rarely), with at
-    least three tasks per core; adaptive execution coalesces small shuffle
-    partitions and splits skewed ones at run time. Pass the result to
+    least three tasks per core. Shuffles usually carry a fraction of the
+    input (pruned columns, partial aggregates), so their partition count is
+    capped at ``max_shuffle_partitions``; adaptive execution coalesces small
+    shuffle partitions and splits skewed ones at run time. Pass the result to
     ``SparkSession.builder.config(map=...)`` when building a session; the
     library never changes a running session's settings.
     """
-    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    partitions = min(max_shuffle_partitions, max(3 * cores, -(-input_bytes // target_partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
