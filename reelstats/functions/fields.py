@@ -1,7 +1,7 @@
 """Cutting ``::``-separated lines into fields and converting them to numbers.
 
-Lines are split on the literal ``::`` and empty fields at the end are
-dropped, which is how a line split by Java's ``String.split`` behaves.
+Lines are split on the literal ``::`` (left to right, without overlap) and
+empty fields at the end are dropped.
 All expressions are native Spark functions, so they run inside
 whole-stage code generation and never leave the JVM.
 """
