@@ -73,13 +73,16 @@ def parse_int64(text: Column) -> Column:
 def parse_finite_double(text: Column) -> Column:
     """Finite double from decimal text (optional spaces, sign, fraction and
     exponent, e.g. ``'4'``, ``' 3.5'``, ``'-1'``, ``'1e1'``); null for NaN,
-    infinities, type suffixes such as ``'4d'`` and other junk."""
+    infinities, type suffixes such as ``'4d'``, hexadecimal forms and other
+    junk."""
     t = F.trim(text)
     first, last = _ends(t)
     value = t.try_cast("double")
+    # The cast also reads hexadecimal floats ("0x1p3"); those always hold an x.
     return F.when(
         (_is_digit(first) | first.isin(43, 45, 46))
         & (_is_digit(last) | (last == 46))
+        & ~(t.contains("x") | t.contains("X"))
         & ~F.isnan(value)
         & (F.abs(value) < F.lit(float("inf"))),
         value,

@@ -36,11 +36,11 @@ def test_movie_id_range(spark):
 def test_rating_lines(spark):
     parsed = parse_rating_lines(
         lines(spark, [" 5 :: 0012 :: 4 :: x", "5,12,4,9", "5::99999999999::4::9", "1::2::NaN::3", "1::2::Infinity::3",
-                      "1::2::bad::3", "1::2::::3", "1::2::-1", "1::2::4.0::5", "1::2::1e1", "x12::2::3::4"])
+                      "1::2::bad::3", "1::2::::3", "1::2::-1", "1::2::4.0::5", "1::2::1e1", "x12::2::3::4", "1::2::0x1p2", "1::2::4d"])
     )
     assert [tuple(r) for r in parsed.valid().collect()] == [(5, 12, 4.0), (1, 2, -1.0), (1, 2, 4.0), (1, 2, 10.0)]
     reasons = sorted(r.reason for r in parsed.malformed().collect())
-    assert reasons == ["bad_movie_id", "bad_rating", "bad_rating", "bad_rating", "bad_rating", "bad_user_id", "too_few_fields"]
+    assert reasons == ["bad_movie_id"] + ["bad_rating"] * 6 + ["bad_user_id", "too_few_fields"]
 
 
 def test_timed_rating_lines(spark):
