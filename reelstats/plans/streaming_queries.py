@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.session import run_folder
+from reelstats.session import is_folder, run_folder
 from reelstats.sources import stores, tables
+from reelstats.sources.tables import table_path
 from reelstats.streaming import jobs
 
 
@@ -22,14 +23,33 @@ def _drain(query) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
+def _source(spark: SparkSession, base: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream the table ``name`` of ``base``.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from ``base`` with a file-name
+    filter.
+    """
+    path = table_path(base, name)
+    if is_folder(spark, path):
+        return path, None
+    return base, f"{name}.parquet"
+
+
 def _ratings(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.read_rating_stream(spark, base, glob="ratings.parquet")
+    folder, glob = _source(spark, base, "ratings")
+    return jobs.read_rating_stream(spark, folder, glob=glob)
+
+
+def _lines(spark: SparkSession, base: str, name: str) -> DataFrame:
+    folder, glob = _source(spark, base, name)
+    return jobs.read_line_stream(spark, folder, fmt="parquet", glob=glob)
 
 
 def stream_rating_ingest(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     """Rating lines ingested as a stream into typed rows with a month."""
     run = run_folder(spark, "stream-ingest")
-    lines = jobs.read_line_stream(spark, base, fmt="parquet", glob="rating_lines.parquet")
+    lines = _lines(spark, base, "rating_lines")
     _drain(jobs.start_rating_ingest(lines, f"{run}/out", f"{run}/checkpoint", tz))
     return jobs.rating_ingest_result(spark, f"{run}/out")
 
@@ -85,6 +105,6 @@ def stream_catalog_upsert(spark: SparkSession, base: str) -> DataFrame:
     run = run_folder(spark, "stream-catalog")
     store = f"{run}/store"
     stores.write_catalog_version(tables.movies(spark, base), store)
-    lines = jobs.read_line_stream(spark, base, fmt="parquet", glob="movie_lines.parquet")
+    lines = _lines(spark, base, "movie_lines")
     _drain(jobs.start_catalog_upsert(lines, store, f"{run}/quarantine", f"{run}/checkpoint"))
     return stores.read_catalog(spark, store)

@@ -130,3 +130,14 @@ def test_dedup_keeps_earliest_copy_across_batches(spark, scratch):
     jobs.start_rating_dedup(jobs.read_rating_stream(spark, os.path.join(scratch, "in")), out, ckpt).awaitTermination()
     rows = sorted((r.user_id, r.ingest_time.second) for r in jobs.rating_dedup_result(spark, out).collect())
     assert rows == [(1, 3), (3, 4)]
+
+
+def test_stream_queries_read_tables_stored_as_folders(spark, data_root, scratch):
+    from reelstats.plans import streaming_queries
+
+    # The same tables, each written as a folder of several part files.
+    for name in ("ratings", "movies", "rating_lines", "movie_lines"):
+        spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet").repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    got = spark_rows(streaming_queries.stream_most_rated(spark, scratch))
+    assert got == expected(data_root, "stream_most_rated")
+    assert spark_rows(streaming_queries.stream_rating_ingest(spark, scratch)) == expected(data_root, "stream_rating_ingest")
