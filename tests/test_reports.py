@@ -189,3 +189,28 @@ def test_month_ratings_in_another_zone(spark, scratch):
     ny = store_queries.month_ratings(spark, scratch, tz="America/New_York").collect()
     assert utc == []
     assert [r.user_id for r in ny] == [1]
+
+
+def test_suite_equals_individual_reports_on_the_tables(spark, sf001):
+    from reelstats.functions.text import double_text, tuple_line
+
+    suite = {}
+    for r in rj.movie_report_suite(spark, sf001).collect():
+        suite.setdefault(r.report, []).append((r.pos, r.line))
+    got = {name: [line for _, line in sorted(lines)] for name, lines in suite.items()}
+
+    def as_json(rows, metric, field):
+        return [{"title": r.title, field: r[metric]} for r in rows]
+
+    assert [json.loads(l) for l in got["most_rated_movies"]] == as_json(rj.most_rated_movies(spark, sf001).collect(), "rating_count", "count(rating)")
+    assert [json.loads(l) for l in got["top_romance_december"]] == as_json(rj.top_romance_december(spark, sf001).collect(), "rating_sum", "sum(rating)")
+    assert [json.loads(l) for l in got["december_rating_ranking"]] == as_json(rj.december_rating_ranking(spark, sf001).collect(), "rating_count", "count(rating)")
+    q2 = rj.most_rated_movies_report(spark, sf001).select(tuple_line("count_label", "title_label")).collect()
+    assert got["most_rated_movies_report"] == [r[0] for r in q2]
+    q6 = rj.top_romance_december_report(spark, sf001).select(tuple_line(double_text("rating_sum"), "title")).collect()
+    assert got["top_romance_december_report"] == [r[0] for r in q6]
+    assert [json.loads(l)["totalGoodComedyMovies"] for l in got["good_comedy_title_count"]] == [
+        r.total for r in rj.good_comedy_title_count(spark, sf001).collect()
+    ]
+    q4 = rj.good_comedy_movie_count(spark, sf001).collect()
+    assert got.get("good_comedy_movie_count", []) == [f"(totalComedyMovies,{r.total})" for r in q4]
