@@ -287,6 +287,34 @@ def genre_month_sums(
     return per_catalog_title(filter_genre(movies, genre), stats, ["rating_sum"])
 
 
+def genre_month_top_mean(
+    spark: SparkSession,
+    base: str,
+    genre: str = "Romance",
+    month: int = 12,
+    k: int = 10,
+    min_ratings: int = 5,
+    tz: str = "UTC",
+) -> DataFrame:
+    """The k genre (movie_id, title) groups with the highest mean rating in
+    ``month``, among groups with at least ``min_ratings`` ratings that month.
+
+    Repeated catalog rows multiply a group's sum and count alike, so the
+    mean is the movie's plain month mean; ties go to more ratings, then the
+    lower id and title.
+    """
+    ratings = filter_month(usable_ratings(tables.ratings(spark, base)), month, tz)
+    stats = per_movie(ratings, rating_sum=F.sum("rating"), rating_count=F.count(F.lit(1)))
+    groups = per_catalog_title(filter_genre(tables.movies(spark, base), genre), stats, ["rating_sum", "rating_count"])
+    ranked = groups.where(F.col("rating_count") >= F.lit(min_ratings)).withColumn(
+        "rating_mean", F.col("rating_sum") / F.col("rating_count")
+    )
+    order = [F.col("rating_mean").desc(), F.col("rating_count").desc(), F.col("movie_id").asc(), F.col("title").asc_nulls_first()]
+    return top_k(ranked, order, k).select(
+        F.col("rank").cast("int"), "movie_id", "title", "rating_mean", "rating_count"
+    )
+
+
 def genre_month_sum_by_id(
     spark: SparkSession, base: str, genre: str = "Romance", month: int = 12, k: int = 10, tz: str = "UTC"
 ) -> DataFrame:
