@@ -459,6 +459,69 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     return tables.ratings(spark, base).groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def late_arrival_restatement(spark: SparkSession, base: str, tz: str = "UTC", grace_days: int = 1) -> DataFrame:
+    """How much ratings arriving after a month's report change that month.
+
+    A calendar month (in ``tz``) is reported when it closes: at the start of
+    the next local month plus ``grace_days``. Per (year, month) of the
+    rating instant, usable ratings that had arrived by then (``ingest_time``
+    at or before the close) are ``reported_count``; later arrivals are
+    ``late_count`` and force a restatement to ``final_count``.
+    ``late_share`` is the part of the final count that came late,
+    ``reported_mean`` / ``final_mean`` are the mean ratings before and after
+    (null when nothing was reported) and ``max_late_days`` is the longest
+    wait past the close (null when nothing came late). Ratings with no
+    instant, or one outside the calendar, belong to no month and are left out.
+
+    One scan with pruned columns and one two-phase aggregate to one row per
+    month: a month holding most ratings is combined map-side.
+    """
+    local = epoch_to_local("ts", tz)
+    # Built from its parts so no session time zone takes part.
+    month_start = F.make_timestamp_ntz(F.year(local), F.month(local), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    next_month = F.timestamp_add("MONTH", F.lit(1), month_start)
+    if tz.upper() not in ("UTC", "Z", "GMT", "ETC/UTC"):
+        next_month = F.convert_timezone(F.lit(tz), F.lit("UTC"), next_month)
+    # Epoch seconds of the close, computed on the zone-less UTC time line.
+    close_s = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), next_month) + F.lit(
+        grace_days * 86_400
+    )
+    late_us = F.unix_micros("ingest_time") - close_s * F.lit(1_000_000)
+    rows = (
+        usable_ratings(tables.ratings(spark, base))
+        .where(F.col("ts").isNotNull() & local.isNotNull())
+        .select(
+            F.year(local).alias("year"),
+            F.month(local).alias("month"),
+            "rating",
+            late_us.alias("late_us"),
+        )
+    )
+    on_time = F.col("late_us") <= 0
+    return (
+        rows.groupBy("year", "month")
+        .agg(
+            F.count_if(on_time).alias("reported_count"),
+            F.count_if(~on_time).alias("late_count"),
+            F.count(F.lit(1)).alias("final_count"),
+            F.avg(F.when(on_time, F.col("rating"))).alias("reported_mean"),
+            F.avg("rating").alias("final_mean"),
+            F.max(F.when(~on_time, F.col("late_us"))).alias("max_late_us"),
+        )
+        .select(
+            "year",
+            "month",
+            "reported_count",
+            "late_count",
+            "final_count",
+            (F.col("late_count") / F.col("final_count")).alias("late_share"),
+            "reported_mean",
+            "final_mean",
+            (F.col("max_late_us") / F.lit(86_400_000_000.0)).alias("max_late_days"),
+        )
+    )
+
+
 # The catalog's genre vocabulary (18 names), as used in the genre field.
 GENRE_VOCABULARY = [
     "Action", "Adventure", "Animation", "Children's", "Comedy", "Crime", "Documentary", "Drama", "Fantasy",
