@@ -184,3 +184,34 @@ def test_similarity_with_hot_movies_joined(spark, sf001):
 
     got = spark_rows(graph_queries.similar_movies_by_raters(spark, sf001, block_size=40, hot_raters=30))
     assert got == duckdb_rows(duckdb_connection(sf001), reference_sql()["similar_movies_by_raters"])
+
+
+@pytest.mark.parametrize("head_places", [5, 1 << 16])
+def test_recommendations_match_brute_force(spark, monkeypatch, head_places):
+    import random
+
+    from reelstats.operators import models as model_ops
+
+    monkeypatch.setattr(model_ops, "_BROADCAST_PLACES", head_places)
+    rng = random.Random(7)
+    movies = list(range(1, 61))
+    # Made-up scores with ties (broken by movie id) and made-up ratings.
+    score = {m: float(rng.randint(0, 20)) for m in movies}
+    rated_rows = [(1, m) for m in movies if m % 7 != 0]  # a hot user: 52 of 60 movies
+    rated_rows += [(2, m) for m in movies]  # rated everything: no answer
+    rated_rows += [(3, m) for m in rng.sample(movies, 12)] * 2  # repeated rows
+    rated_rows += [(4, 999)]  # a movie without a score
+    users = [1, 2, 3, 4, 5]  # user 5 rated nothing
+    order = sorted(movies, key=lambda m: (-score[m], m))
+    got = recommend_unrated(
+        spark.createDataFrame([(m, score[m]) for m in movies], "movie_id long, score double"),
+        spark.createDataFrame(rated_rows, "user_id long, movie_id long"),
+        spark.createDataFrame([(u,) for u in users], "user_id long"),
+        n=10,
+    ).toPandas()
+    for user in users:
+        seen = {m for u, m in rated_rows if u == user}
+        want = [m for m in order if m not in seen][:10]
+        mine = got[got.user_id == user].sort_values("rank")
+        assert mine.movie_id.tolist() == want, user
+        assert mine["rank"].tolist() == list(range(1, len(want) + 1))
