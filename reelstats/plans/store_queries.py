@@ -231,6 +231,46 @@ def rating_counts_per_genre(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def user_genre_preferences(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's usable ratings per genre name, their share and mean.
+
+    A movie id's genre names are the distinct names over all its catalog
+    rows (split on ``|``, taken exactly, empty names dropped), so repeated
+    catalog rows do not count a rating twice. ``share`` divides by all the
+    user's usable ratings, including those of movies without a catalog row
+    or genres, so a user's shares may sum to more than 1 (a movie has
+    several genres) or less. Users appear with the genres they rated.
+
+    Ratings are first reduced to one row per (user, movie) by a two-phase
+    aggregate; only that table meets the genre names, and the per-genre
+    totals are again combined map-side, so a user or movie holding a large
+    share of the ratings never lands in one task with its raw rows.
+    """
+    usable = usable_ratings(tables.ratings(spark, base))
+    per_pair = usable.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    per_user = per_pair.groupBy("user_id").agg(F.sum("n").alias("user_n"))
+    names = (
+        tables.movies(spark, base)
+        .where(F.col("genres").isNotNull())
+        .select("movie_id", F.explode(F.filter(F.split("genres", r"\|", -1), lambda x: x != "")).alias("genre"))
+        .distinct()
+    )
+    per_genre = (
+        per_pair.join(names, "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").alias("rating_count"), F.sum("s").alias("rating_sum"))
+    )
+    return per_genre.join(per_user, "user_id").select(
+        "user_id",
+        "genre",
+        F.col("rating_count").cast("bigint").alias("rating_count"),
+        (F.col("rating_count") / F.col("user_n")).alias("share"),
+        (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating"),
+    )
+
+
 # Rankings ---------------------------------------------------------------------------
 
 
