@@ -47,6 +47,32 @@ def reliable_checkpoint(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StagedTables:
+    """Tables that one run stages below the checkpoint folder and removes again.
+
+    ``write`` stages a DataFrame like ``reliable_checkpoint``; ``drop``
+    removes the files behind a DataFrame that this object staged, once
+    nothing reads them any more. Other folders are never touched.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = run_folder(df.sparkSession, self._purpose)
+        df.write.parquet(path)
+        staged = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._paths[id(staged)] = staged, path
+        return staged
+
+    def drop(self, staged: DataFrame) -> None:
+        _, path = self._paths.pop(id(staged))
+        spark = staged.sparkSession
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
