@@ -13,6 +13,7 @@ pass: the states of the common prefix with the word before stay on the stack.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -164,7 +165,7 @@ class WordEncoder:
         if self._cut and "<" in chunk and len(parts := self._cut.split(chunk)) > 1:
             return [x for p in parts if p for x in ([self._special[p]] if p in self._special else self._cut_chunk(p))]
         if chunk.isascii() and chunk.isprintable():
-            return self._ascii.findall(chunk.lower())
+            return [chunk.lower()] if chunk.isalpha() else self._ascii.findall(chunk.lower())
         chunk = self._normalize(chunk)
         if chunk.isalpha():
             return [chunk.encode().decode("latin-1").translate(self._letters)]
@@ -185,7 +186,13 @@ class WordEncoder:
         chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
         fresh = set().union(*chunks) if chunks else set()
         if not fresh <= self._known.keys():
-            self._learn(fresh)
+            collecting = gc.isenabled()
+            gc.disable()  # many small objects, none in a cycle
+            try:
+                self._learn(fresh)
+            finally:
+                if collecting:
+                    gc.enable()
         return [b"".join(map(self._known.__getitem__, c)) for c in chunks]
 
     def decode(self, ids: bytes) -> str:
