@@ -1,96 +1,37 @@
-"""Approximate statistics with bounded state.
+"""Approximate statistics with bounded state, in one pass over the rows.
 
-* distinct counts use Spark's HyperLogLog++ aggregate (fixed-size registers
-  per group, merged in the two-phase aggregate) for large groups and exact
-  counts for small ones;
-* quantiles use Spark's Greenwald-Khanna ``percentile_approx``;
-* heavy hitters use mergeable Misra-Gries summaries: every task keeps at
-  most ``capacity`` counters while it streams its Arrow batches, and the
-  summaries of all tasks are added up. Each estimate undercounts by at most
-  N / (capacity + 1), N being the number of input rows.
+Both use Spark's mergeable sketches: every task keeps one of bounded size per
+group, and only sketches are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.session import reliable_checkpoint
-
 
-def distinct_per_key(
-    df: DataFrame, key: str, value: str, rsd: float = 0.01, sketch_from_rows: int = 1000, exact_below: int = 100
-) -> DataFrame:
-    """Distinct ``value`` per ``key``: exact for small groups, estimated for large.
+def distinct_per_key(df: DataFrame, key: str, value: str, registers_log2: int = 14) -> DataFrame:
+    """``key, _n``: estimated number of distinct ``value`` of every non-null ``key``.
 
-    A first aggregate counts rows per key. Keys with at least
-    ``sketch_from_rows`` rows get a HyperLogLog++ estimate (relative standard
-    deviation ``rsd``); only those keys hold a sketch buffer, so map-side
-    memory is bounded by rows / ``sketch_from_rows`` sketches. All other keys,
-    and large keys whose estimate is below ``exact_below``, are counted
-    exactly from their deduplicated (key, value) pairs, which are few per key.
-    Returns ``key, _n``.
+    HyperLogLog sketches count small groups exactly; the relative standard
+    error of large ones is about ``0.8 / sqrt(2**registers_log2)``. Null
+    values do not count.
     """
-    rows = df.where(F.col(key).isNotNull()).select(key, value)
-    sizes = reliable_checkpoint(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), "distinct-sizes")
-    large = sizes.where(F.col("_rows") >= sketch_from_rows).select(key)
-    est = reliable_checkpoint(
-        rows.join(large, key, "left_semi").groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")),
-        "distinct-estimates",
-    )
-    exact_keys = sizes.where(F.col("_rows") < sketch_from_rows).select(key).unionByName(
-        est.where(F.col("_est") < exact_below).select(key)
-    )
-    exact = (
-        rows.join(exact_keys, key, "left_semi")
-        .where(F.col(value).isNotNull())
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sizes.select(key).join(est, key, "left").join(exact, key, "left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0)).alias("_n")
-    )
-
-
-def _misra_gries(col: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counters = counters.add(pdf[col].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame(
-            {
-                "item": pd.array(list(counters.index) + [None], dtype="Int64"),
-                "count": pd.array(list(counters.values) + [total], dtype="Int64"),
-            }
-        )
-
-    return summarize
+    rows = df.where(F.col(key).isNotNull())
+    sketch = F.hll_sketch_agg(value, registers_log2)
+    return rows.groupBy(key).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("_n"))
 
 
-def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01, capacity: int = 2000) -> DataFrame:
-    """Items holding at least about ``min_share`` of the rows, with estimates.
+def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01, capacity: int = 10_000) -> DataFrame:
+    """``col, est_count``: items holding at least about ``min_share`` of the rows, with estimates.
 
-    One pass: each task builds a Misra-Gries summary of ``capacity``
-    counters (memory bounded by ``capacity`` plus one Arrow batch), the
-    summaries are summed per item, and items whose estimate reaches
-    ``0.75 * min_share * N`` are kept. With ``capacity >= 8 / min_share`` no
-    item with ``min_share`` of the rows is missed and none with half of it
-    is reported.
+    One frequent-items sketch of at most ``capacity`` counters passes over
+    the rows; items whose estimate reaches ``0.75 * min_share`` of them are
+    kept. With ``capacity >= 16 / min_share`` no item with ``min_share`` of the
+    rows is missed and none with half of it is reported.
     """
-    rows = df.where(F.col(col).isNotNull()).select(F.col(col).cast("bigint").alias(col))
-    summaries = rows.mapInPandas(_misra_gries(col, capacity), "item bigint, count bigint")
-    # At most ``capacity`` counters per task plus one total per task.
-    merged = reliable_checkpoint(summaries.groupBy("item").agg(F.sum("count").alias("est")))
-    total = merged.where(F.col("item").isNull()).agg(F.sum("est")).first()[0] or 0
-    return merged.where(
-        F.col("item").isNotNull() & (F.col("est") >= F.lit(0.75 * min_share * total))
-    ).select(F.col("item").alias(col), F.col("est").alias("est_count"))
+    rows = df.where(F.col(col).isNotNull())
+    most = min(capacity, int(2 / min_share))
+    counted = rows.agg(F.expr(f"approx_top_k(`{col}`, {most}, {capacity})").alias("top"), F.count(F.lit(1)).alias("n"))
+    items = counted.select("n", F.inline("top"))
+    return items.where(F.col("count") >= 0.75 * min_share * F.col("n")).select(F.col("item").alias(col), F.col("count").alias("est_count"))

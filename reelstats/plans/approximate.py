@@ -15,9 +15,9 @@ def approx_distinct_users(spark: SparkSession, base: str, rsd: float = 0.005) ->
     return tables.ratings(spark, base).agg(F.approx_count_distinct("user_id", rsd).alias("users"))
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters_per_movie(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct raters per movie id; exact for small movies."""
-    est = distinct_per_key(tables.ratings(spark, base), "movie_id", "user_id", rsd)
+    est = distinct_per_key(tables.ratings(spark, base), "movie_id", "user_id")
     return est.select("movie_id", F.col("_n").cast("bigint").alias("raters"))
 
 
@@ -33,11 +33,17 @@ def approx_rating_median_per_movie(spark: SparkSession, base: str, accuracy: int
     )
 
 
-def approx_most_rated_top_k(spark: SparkSession, base: str, min_share: float = 0.01, capacity: int = 2000) -> DataFrame:
+def approx_most_rated_top_k(spark: SparkSession, base: str, min_share: float = 0.01, capacity: int = 10_000) -> DataFrame:
     """Movie ids holding at least ``min_share`` of the ratings, estimated counts."""
     return heavy_hitters(tables.ratings(spark, base), "movie_id", min_share, capacity)
 
 
 def rating_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded Bernoulli sample of rating rows (each kept with ``fraction``)."""
-    return tables.ratings(spark, base).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A seeded sample of rating rows, each kept with probability ``fraction``.
+
+    A hash of the seed and the row's place (file name and row number)
+    decides, so the rows do not depend on how a run splits the files.
+    """
+    ratings = tables.ratings(spark, base)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return ratings.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))

@@ -61,15 +61,18 @@ class Delivery:
     def catalog(self, strict: bool = False) -> DataFrame:
         return self.movies.valid(strict)
 
-    def staged(self, folder: str, strict: bool = False) -> "Delivery":
+    def staged(self, folder: str, strict: bool = False, timed: bool = True) -> "Delivery":
         """Parse both deliveries once and keep the checked lines as Parquet.
 
+        With ``strict``, a line that is malformed by the rule in use fails the
+        job; ``timed`` tells whether rating lines need their time.
         The text of valid lines is dropped; malformed lines keep it for the
         quarantine output.
         """
         spark = self.movies.checked.sparkSession
         m = self.movies.strict_checked() if strict else self.movies.checked
-        r = self.timed.strict_checked() if strict else self.timed.checked
+        ratings = self.timed if timed else self.ratings
+        r = ratings.strict_checked() if strict else ratings.checked
         m.withColumn("value", F.when(F.col(REASON).isNotNull(), F.col("value"))).write.parquet(f"{folder}/movies")
         r.withColumn(
             "value", F.when(F.col(REASON).isNotNull() | F.col(UNTIMED_REASON).isNotNull(), F.col("value"))
@@ -201,8 +204,8 @@ def run_report(
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}.quarantine"
     _refuse_existing(spark, output_path, quarantine_path)
     d = Delivery.from_lines(read_lines(spark, movies_path, fmt), read_lines(spark, ratings_path, fmt), tz)
-    d = d.staged(run_folder(spark, f"staged-{report}"), strict=strict)
     timed = REPORTS[report][1]
+    d = d.staged(run_folder(spark, f"staged-{report}"), strict=strict, timed=timed)
     d.malformed(timed=timed).write.mode("errorifexists").parquet(quarantine_path)
     _write_report(report, d.catalog(), d.stats(), output_path)
 

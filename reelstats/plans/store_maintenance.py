@@ -72,9 +72,14 @@ def catalog_delivery_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delivery_fingerprint(lines: DataFrame) -> str:
-    """A stable id for a delivery: a hash of the files it was read from."""
-    files = sorted(lines.inputFiles())
-    return hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()[:24]
+    """A stable id for a delivery's content: its lines in any order, repeats counted.
+
+    One aggregate gives the number of lines and two sums of line hashes, so
+    neither file names nor the way the lines are split matter.
+    """
+    hashes = (F.xxhash64("value"), F.xxhash64(F.lit("second"), "value"))
+    row = lines.agg(F.count(F.lit(1)), *(F.sum(h.cast("decimal(38,0)")) for h in hashes)).first()
+    return hashlib.sha256(" ".join(map(str, row)).encode("utf-8")).hexdigest()[:24]
 
 
 def append_rating_delivery(

@@ -4,12 +4,16 @@ answers computed here with pandas / numpy."""
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from compare import spark_rows
+from pyspark.sql import functions as F
+from reelstats.operators.graph import bipartite_components
+from reelstats.session import StagedTables
 from reelstats.operators.models import recommend_unrated
 from reelstats.plans import approximate, graph_queries, models
 
@@ -76,7 +80,12 @@ def test_sample(spark, sf001, ratings_pd):
     a = approximate.rating_sample(spark, sf001, seed=3)
     n, p = len(ratings_pd), 0.01
     assert abs(a.count() - p * n) <= 5 * math.sqrt(n * p * (1 - p))
-    assert spark_rows(a) == spark_rows(approximate.rating_sample(spark, sf001, seed=3))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")  # other splits, the same rows
+    try:
+        assert spark_rows(a) == spark_rows(approximate.rating_sample(spark, sf001, seed=3))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_bias_fit_matches_exact_solution(spark, sf001, usable_pd):
@@ -147,6 +156,28 @@ def test_components_on_a_long_path(spark):
     assert {r.component for r in bipartite_components(df).collect()} == {0}
 
 
+def test_components_on_a_shuffled_path_take_few_rounds(spark, monkeypatch):
+    # Made-up chain of 1000 movies whose ids are in no order along it.
+    ids = list(range(1000))
+    random.Random(3).shuffle(ids)
+    df = spark.createDataFrame([(i, m) for i in range(999) for m in ids[i : i + 2]], "user_id long, movie_id long")
+    staged = []
+    write = StagedTables.write
+    monkeypatch.setattr(StagedTables, "write", lambda self, rows: staged.append(1) or write(self, rows))
+    assert {r.component for r in bipartite_components(df).collect()} == {0}
+    assert len(staged) <= 3 + 3 * 12  # three tables a round
+
+
+def test_factors_take_ids_beyond_32_bits(spark):
+    # Made-up ratings whose ids do not fit an int.
+    big = 1 << 40
+    rows = [(big + u, big + m, float(1 + (u + m) % 5)) for u in range(12) for m in range(8)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    got = models.factorization_predictions(train, train.withColumn("ts", F.lit(0)), max_iter=2)
+    assert got.count() == len(rows)
+    assert got.where("prediction is null or isnan(prediction)").count() == 0
+
+
 def test_recommendations_skip_rated_movies(spark):
     # Made-up scores and ratings: user 1 rated the three best movies.
     scores = spark.createDataFrame([(m, float(100 - m)) for m in range(1, 21)], "movie_id long, score double")

@@ -149,6 +149,20 @@ def test_strict_mode_names_the_line(spark, scratch):
         rj.run_report(spark, "most_rated_movies", movies, ratings, os.path.join(scratch, "strict"), strict=True)
 
 
+@pytest.mark.parametrize("report, timed", [(name, spec[1]) for name, spec in rj.REPORTS.items()])
+def test_strict_mode_follows_the_rule_of_the_report(spark, scratch, report, timed):
+    # A line without a time is valid where the report does not read it.
+    movies = write_text(os.path.join(scratch, "movies.dat"), ["1::Alpha (1995)::Comedy|Romance"])
+    ratings = write_text(os.path.join(scratch, "ratings.dat"), ["1::1::4"])
+    out = os.path.join(scratch, "out")
+    if timed:
+        with pytest.raises(Exception, match="1::1::4"):
+            rj.run_report(spark, report, movies, ratings, out, strict=True)
+    else:
+        rj.run_report(spark, report, movies, ratings, out, strict=True)
+        assert spark.read.text(out).count() == 1
+
+
 def test_suite_job_writes_every_report(spark, scratch):
     movies = write_text(os.path.join(scratch, "movies.dat"), EDGE_MOVIES)
     ratings = write_text(os.path.join(scratch, "ratings.dat"), EDGE_RATINGS)

@@ -9,6 +9,8 @@ import pytest
 
 from compare import spark_rows
 from fixtures import write_text
+from reelstats.sources import tables
+from reelstats.sources.parsing import parse_timed_rating_lines
 from reelstats.plans import store_maintenance as sm
 from reelstats.sources import stores
 
@@ -68,6 +70,24 @@ def test_rating_delivery_appends_once(spark, scratch):
     assert {r.ingest_time for r in rows} == {t.replace(tzinfo=None)}
 
 
+def test_delivery_is_known_by_its_content(spark, scratch):
+    # Made-up lines: the second day's delivery arrives under the first day's name.
+    lines, store = os.path.join(scratch, "ratings.dat"), os.path.join(scratch, "store")
+    for day, added in ((["1::2::3::1007164800"], True), (["7::8::4::1024142400", "7::8::4::1024142400"], True)):
+        write_text(lines, day)
+        assert sm.append_rating_delivery(spark, store, spark.read.text(lines), os.path.join(scratch, "q")) is added
+    moved = os.path.join(scratch, "again.dat")
+    write_text(moved, ["7::8::4::1024142400", "7::8::4::1024142400"])
+    assert sm.append_rating_delivery(spark, store, spark.read.text(moved), os.path.join(scratch, "q")) is False
+    assert stores.read_rating_store(spark, store).count() == 3
+
+
+def test_rating_delivery_append_adds_valid_lines_once(spark, sf001):
+    got = sm.rating_delivery_append(spark, sf001)
+    valid = parse_timed_rating_lines(tables.rating_lines(spark, sf001)).valid()
+    assert got.count() == tables.ratings(spark, sf001).count() + valid.count()
+
+
 def test_rating_delivery_rerun_after_stop(spark, scratch):
     lines = os.path.join(scratch, "ratings.dat")
     write_text(lines, ["1::2::3::1007164800"])
