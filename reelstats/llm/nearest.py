@@ -95,7 +95,8 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int, slack: fl
 
     Both inputs have ``id long, vector array<float or double>`` without nulls
     in the vectors. Scores are inner products of the original vectors in
-    double precision. A candidate with the query's own id is left out; ties
-    go to the smaller id, and equal vectors are found together.
+    double precision. A candidate with the query's own id is left out. Equal
+    vectors are found together, and ties go to the smaller id; which of
+    several different vectors that tie for the last place is found stays open.
     """
     return search_blocks(queries, candidates, lambda a, b: _search(a, b, k, slack), "double", k)
