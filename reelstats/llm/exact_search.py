@@ -57,6 +57,8 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             alive[:, columns] &= ours[part] @ theirs[columns].T >= least
         i, j = np.nonzero(alive)
         scores = _products(asked[part], rows, i, j)
+        reaching = scores >= least[i, 0]
+        i, j, scores = i[reaching], j[reaching], scores[reaching]
         query = np.repeat(asked_ids[part][i], copies[j])
         found = np.concatenate([ids[x] for x in j]) if len(j) else np.empty(0, np.int64)
         other = query != found
