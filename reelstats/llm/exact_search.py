@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame
 
 from reelstats.llm.vectors import best_rows, distinct_rows, matrix, same_width, search_blocks
 
-_SEGMENTS = (4, 16)
 _AT_ONCE = 256  # queries
-_PAIRS = 100_000
+_PROMISING = 64  # candidates whose scores set the first limit
+
+
+def _resolutions(width: int) -> list[int]:
+    """Numbers of segments from coarse to fine, the last of two components each."""
+    return [s for s in (4, 16, 64, 256) if s < width // 2] + [max(1, width // 2)]
 
 
 def _statistics(rows: np.ndarray, segments: int) -> np.ndarray:
@@ -27,12 +31,6 @@ def _statistics(rows: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([f(p, axis=1, keepdims=True) * np.sqrt(p.shape[1]) for p in parts if p.shape[1] for f in (np.mean, np.std)], axis=1)
 
 
-def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Inner products of rows ``a[i]`` and ``b[j]``, in 64-bit integers."""
-    cuts = range(0, len(i), _PAIRS)
-    return np.concatenate([np.einsum("ij,ij->i", a[i[x : x + _PAIRS]], b[j[x : x + _PAIRS]]) for x in cuts] or [np.empty(0, np.int64)])
-
-
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not queries.num_rows or not candidates.num_rows:
         return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
@@ -40,25 +38,26 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     asked_ids = queries["id"].to_numpy()
     rows, ids = distinct_rows(candidates["id"].to_numpy(), wanted, k + 1)  # one more, as a query leaves out itself
     copies = np.array([len(x) for x in ids])
-    levels = [(_statistics(asked, s), _statistics(rows, s)) for s in _SEGMENTS]
+    levels = [(_statistics(asked, s), _statistics(rows, s)) for s in _resolutions(rows.shape[1])]
     size = np.sqrt((asked.astype(float) ** 2).sum(1))[:, None] * np.sqrt((rows.astype(float) ** 2).sum(1)).max() * 1e-9 + 1e-6
     out = []
     for at in range(0, len(asked), _AT_ONCE):
         part = slice(at, at + _AT_ONCE)
         bound = levels[0][0][part] @ levels[0][1].T
-        # The k + 1 most promising rows give a score that k others reach.
-        first = np.argpartition(-bound, min(k, len(rows) - 1), axis=1)[:, : k + 1]
-        i = np.repeat(np.arange(len(bound)), first.shape[1])
-        reached = _products(asked[part], rows, i, first.ravel()).reshape(first.shape)
-        least = reached.min(axis=1)[:, None] - size[part] if first.shape[1] > k else np.full((len(bound), 1), -np.inf)
-        alive = bound >= least
+        # k + 1 of the most promising rows reach this score, so k others do.
+        promising = min(max(k + 1, _PROMISING), len(rows))
+        first = np.argpartition(-levels[-1][0][part] @ levels[-1][1].T, promising - 1, axis=1)[:, :promising]
+        reached = np.sort(np.einsum("ij,ikj->ik", asked[part], rows[first]), axis=1)
+        least = reached[:, -k - 1][:, None] if promising > k else np.full((len(bound), 1), -np.inf)
+        alive = bound >= least - size[part]
         for ours, theirs in levels[1:]:
             columns = np.flatnonzero(alive.any(axis=0))
-            alive[:, columns] &= ours[part] @ theirs[columns].T >= least
-        i, j = np.nonzero(alive)
-        scores = _products(asked[part], rows, i, j)
-        reaching = scores >= least[i, 0]
-        i, j, scores = i[reaching], j[reaching], scores[reaching]
+            alive[:, columns] &= ours[part] @ theirs[columns].T >= least - size[part]
+        found = [np.flatnonzero(a) for a in alive]
+        exact = [rows[own] @ vector for own, vector in zip(found, asked[part])]
+        good = [score >= limit for score, limit in zip(exact, least[:, 0])]
+        i = np.repeat(np.arange(len(good)), [int(g.sum()) for g in good])
+        j, scores = (np.concatenate([x[g] for x, g in zip(each, good)]) for each in (found, exact))
         query = np.repeat(asked_ids[part][i], copies[j])
         found = np.concatenate([ids[x] for x in j]) if len(j) else np.empty(0, np.int64)
         other = query != found
