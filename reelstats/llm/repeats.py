@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.llm.hash_tables import HashTable, write_shard
-from reelstats.llm.suffix_array import LONGEST, suffix_array
+from reelstats.llm.suffix_array import suffix_array
 from reelstats.llm.text import mixed, text_runs
 from reelstats.session import run_folder
 
@@ -37,6 +37,7 @@ _GRAM = 20
 _STEP = 64  # most strings that travel in one stretch
 _COMMON = 5_000  # documents
 _RUN_CHARS = 1 << 20
+_SORTED = 1 << 18  # bytes in one suffix array, but for larger groups; short arrays stay in the processor's cache
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -93,6 +94,22 @@ def _shard_and_rest(gram: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarr
     return ((gram >> np.uint64(32)) % np.uint64(shards)).astype(np.int64), (gram & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
+def _pieces(first: np.ndarray, last: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges cut into pieces of at most ``step``: which range each piece is of, its start and its end."""
+    count = -(-(last - first) // step)
+    of = np.repeat(np.arange(len(count)), count)
+    begin = first[of] + (np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)) * step
+    return of, begin, np.minimum(begin + step, last[of])
+
+
+def _in_smaller(texts: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts a smaller document among them also has, and a number for each distinct text."""
+    code = texts.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    smallest = np.full(int(code.max(initial=-1)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, code, doc)
+    return doc > smallest[code], code
+
+
 def _count_grams(texts: DataFrame, length: int, shards: int, folder: str) -> None:
     """Write the table ``grams``: those that several documents have, and how many."""
 
@@ -125,28 +142,20 @@ def _count_grams(texts: DataFrame, length: int, shards: int, folder: str) -> Non
 
 
 def _repeated_strings(key: np.ndarray, doc: np.ndarray, stretches: list[bytes], length: int) -> list[np.ndarray]:
-    """For each stretch, which of its strings also start in a stretch of a smaller document."""
-    order = sorted(range(len(stretches)), key=lambda i: (key[i], stretches[i], doc[i]))
-    out: list[np.ndarray] = [np.empty(0, bool)] * len(stretches)
-    alone: list[list[int]] = []  # stretches of one gram, each with its smallest document first
-    first = -1
-    for i in order:
-        if first >= 0 and key[i] == key[first] and stretches[i] == stretches[first]:
-            out[i] = np.ones(len(stretches[i]) - length + 1, bool) if doc[i] > doc[first] else out[first]
-            continue
-        if first < 0 or key[i] != key[first]:
-            alone.append([])
-        alone[-1].append(i)
-        out[i], first = np.zeros(len(stretches[i]) - length + 1, bool), i
+    """For each stretch, which of its strings also start in a stretch of a smaller document; no two are equal."""
+    out = [np.zeros(len(stretch) - length + 1, bool) for stretch in stretches]
+    order = np.argsort(key, kind="stable")
     batch: list[int] = []
     size = 0
-    for group in (g for g in alone if len(g) > 1):
-        more = sum(len(stretches[i]) + 1 for i in group)
-        if batch and size + more > LONGEST:
-            _compare(batch, doc, stretches, length, out)
-            batch, size = [], 0
-        batch += group
-        size += more
+    for group in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+        if len(group) > 1:
+            own = group.tolist()
+            more = sum(len(stretches[i]) + 1 for i in own)
+            if batch and size + more > _SORTED:
+                _compare(batch, doc, stretches, length, out)
+                batch, size = [], 0
+            batch += own
+            size += more
     if batch:
         _compare(batch, doc, stretches, length, out)
     return out
@@ -192,34 +201,50 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
             run = _Run(batch, length)
             home, rest = _shard_and_rest(run.gram, gram_shards)
             shared = table.find(rest.astype(np.uint64), home)[:, 0]
-            common = shared > _COMMON
-            each = window_hashes(run.data, length) if common.any() else run.gram
-            step = np.where(common, 1, _STEP)
-            pieces = np.where(shared > 1, -(-(run.last - run.first) // step), 0)
-            of = np.repeat(np.arange(len(pieces)), pieces)
-            begin = run.first[of] + (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * step[of]
-            end = np.minimum(begin + step[of], run.last[of]) + length - 1
-            key = np.where(common[of], each[np.minimum(begin, len(each) - 1)], run.gram[of]) if len(of) else run.gram[of]
             ids, hashes = (batch.column(c).to_numpy() for c in ("doc_id", "text_hash"))
+
+            def texts_of(begin: np.ndarray, end: np.ndarray) -> pa.Array:
+                return pa.array([run.bytes[a:b] for a, b in zip(begin.tolist(), (end + length - 1).tolist())], pa.binary())
+
+            kept = np.flatnonzero(shared > 1)
+            of, begin, end = _pieces(run.first[kept], run.last[kept], _STEP)
+            of = kept[of]
+            sent = texts_of(begin, end)
+            settled, _ = _in_smaller(sent, ids[run.row[of]])
+            key = run.gram[of]
+            single = (shared[of] > _COMMON) & ~settled
+            if single.any():
+                part, a, b = _pieces(begin[single], end[single], 1)
+                alone = texts_of(a, b)
+                of, begin, end = (np.concatenate((x[~single], y)) for x, y in ((of, of[single][part]), (begin, a), (end, b)))
+                key = np.concatenate((key[~single], window_hashes(run.data, length)[a]))
+                settled = np.concatenate((settled[~single], _in_smaller(alone, ids[run.row[of[len(of) - len(a) :]]])[0]))
+                sent = pa.concat_arrays([sent.filter(pa.array(~single)), alone])
+            # Repeated pieces that follow one another become one row.
+            gone = np.flatnonzero(settled)[np.argsort(begin[settled])]
+            head = np.flatnonzero(np.concatenate((np.ones(min(1, len(gone)), bool), begin[gone[1:]] != end[gone[:-1]])))
+            end[gone[head]] = end[gone[np.append(head[1:], len(gone)) - 1]] if len(gone) else 0
+            rows = np.concatenate((np.flatnonzero(~settled), gone[head]))
+            of, begin, end, key, settled, sent = of[rows], begin[rows], end[rows], key[rows], settled[rows], sent.take(pa.array(rows))
             doc, start = ids[run.row[of]], begin - run.starts[run.row[of]]
-            own = [run.bytes[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-            smallest: dict[bytes, int] = {}
-            for text, d in zip(own, doc.tolist()):
-                if smallest.setdefault(text, d) > d:
-                    smallest[text] = d
-            sent = [text if smallest[text] == d else None for text, d in zip(own, doc.tolist())]
-            settled = np.array([text is None for text in sent], bool)
             shard = np.where(settled, mixed(doc.astype(np.uint64)), key) % np.uint64(shards)
+            sent = pc.if_else(pa.array(settled), pa.scalar(None, pa.binary()), sent)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (shard.astype(np.int64), key.view(np.int64), doc, hashes[run.row[of]], start, end - begin)]
-                + [pa.array(sent, pa.binary())],
+                [pa.array(x) for x in (shard.astype(np.int64), key.view(np.int64), doc, hashes[run.row[of]], start, end - begin + length - 1)]
+                + [sent],
                 ["shard", "key", "doc_id", "text_hash", "start", "size", "stretch"],
             )
 
     def compare(table: pa.Table) -> pa.Table:
-        settled = table.filter(pc.is_null(table["stretch"])).select(["doc_id", "text_hash", "start", "size"])
-        table = table.filter(pc.is_valid(table["stretch"]))
-        found = _repeated_strings(table["key"].to_numpy(), table["doc_id"].to_numpy(), table["stretch"].to_pylist(), length)
+        waiting = table.filter(pc.is_valid(table["stretch"]))
+        repeated, code = _in_smaller(waiting["stretch"].combine_chunks(), waiting["doc_id"].to_numpy())
+        whole = [table.filter(pc.is_null(table["stretch"])), waiting.filter(pa.array(repeated))]
+        settled = pa.concat_tables(whole).select(["doc_id", "text_hash", "start", "size"])
+        table, code = waiting.filter(pa.array(~repeated)), code[~repeated]
+        _, first, of = np.unique(code, return_index=True, return_inverse=True)
+        one = table.take(pa.array(first))
+        distinct = _repeated_strings(one["key"].to_numpy(), one["doc_id"].to_numpy(), one["stretch"].to_pylist(), length)
+        found = [distinct[i] for i in of.tolist()]
         flags = np.concatenate([np.append(f, False) for f in found] or [np.empty(0, bool)]).view(np.int8)
         edges = np.flatnonzero(np.diff(np.concatenate(([0], flags))))
         sizes = np.array([len(f) + 1 for f in found], np.int64)
