@@ -24,12 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.llm.hash_tables import HashTable, write_shard
-from reelstats.llm.suffix_array import suffix_array
+from reelstats.llm.suffix_array import LONGEST, suffix_array
 from reelstats.llm.text import mixed, text_runs
 from reelstats.session import run_folder
 
@@ -141,6 +141,21 @@ def _count_grams(texts: DataFrame, length: int, shards: int, folder: str) -> Non
     blocks.groupBy("shard").applyInArrow(add, "shared long").agg(F.sum("shared")).collect()
 
 
+def _shared_grams(stretches: list[bytes], length: int) -> np.ndarray:
+    """The smallest gram of every stretch, which all of its strings share."""
+    out = [np.empty(0, np.uint64)]
+    for at in range(0, len(stretches), 4096):
+        part = b"".join(stretch[:length] for stretch in stretches[at : at + 4096]) + bytes(_GRAM - 1)
+        out.append(window_hashes(np.frombuffer(part, np.uint8), _GRAM).reshape(-1, length)[:, : length - _GRAM + 1].min(axis=1))
+    return np.concatenate(out)
+
+
+def _text_key(text: Column) -> Column:
+    """Tells texts that share an id apart: their length and CRC-32, short as it goes with every stretch."""
+    data = text.cast("string").cast("binary")
+    return F.octet_length(data).cast("long") * (1 << 32) + F.crc32(data)
+
+
 def _repeated_strings(key: np.ndarray, doc: np.ndarray, stretches: list[bytes], length: int) -> list[np.ndarray]:
     """For each stretch, which of its strings also start in a stretch of a smaller document; no two are equal."""
     out = [np.zeros(len(stretch) - length + 1, bool) for stretch in stretches]
@@ -148,9 +163,12 @@ def _repeated_strings(key: np.ndarray, doc: np.ndarray, stretches: list[bytes],
     batch: list[int] = []
     size = 0
     for group in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
-        if len(group) > 1:
-            own = group.tolist()
+        own = group.tolist()
+        if len(own) > 1 and max(len(stretches[i]) for i in own) > length:  # single strings differ, as no two stretches are equal
             more = sum(len(stretches[i]) + 1 for i in own)
+            if more > LONGEST:
+                _look_up(own, doc, stretches, length, out)
+                continue
             if batch and size + more > _SORTED:
                 _compare(batch, doc, stretches, length, out)
                 batch, size = [], 0
@@ -161,6 +179,14 @@ def _repeated_strings(key: np.ndarray, doc: np.ndarray, stretches: list[bytes],
     return out
 
 
+def _look_up(group: list[int], doc: np.ndarray, stretches: list[bytes], length: int, out: list[np.ndarray]) -> None:
+    """Like ``_compare``, string by string: for a phrase that few documents repeat so often that no suffix array holds it."""
+    smallest: dict[bytes, int] = {}
+    for i in sorted(group, key=lambda i: doc[i]):
+        for at in range(len(out[i])):
+            out[i][at] = smallest.setdefault(stretches[i][at : at + length], doc[i]) < doc[i]
+
+
 def _compare(batch: list[int], doc: np.ndarray, stretches: list[bytes], length: int, out: list[np.ndarray]) -> None:
     """Mark in ``out`` the strings of ``batch`` that a smaller document has, by their order in the suffix array."""
     sizes = np.array([len(stretches[i]) + 1 for i in batch])
@@ -180,15 +206,15 @@ def _compare(batch: list[int], doc: np.ndarray, stretches: list[bytes], length:
 
 
 def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id, text_hash, start, end`` of repeated text in the rows of ``docs`` (``doc_id, text``).
+    """``doc_id, text_key, start, end`` of repeated text in the rows of ``docs`` (``doc_id, text``).
 
     Together the rows of a text cover the bytes of its UTF-8 form that lie in
     a repeated string of ``length`` bytes; they can overlap.
-    ``text_hash`` is ``xxhash64(text)``, for rows that share an id. Rows with a
+    ``text_key`` tells rows that share an id apart. Rows with a
     null id or text take no part, and a document does not repeat itself.
     """
     texts = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+        F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_key(F.col("text")).alias("text_key")
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     gram_shards, shards = -(-size // (64 << 20)) or 1, -(-size // (16 << 20)) or 1
@@ -201,7 +227,7 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
             run = _Run(batch, length)
             home, rest = _shard_and_rest(run.gram, gram_shards)
             shared = table.find(rest.astype(np.uint64), home)[:, 0]
-            ids, hashes = (batch.column(c).to_numpy() for c in ("doc_id", "text_hash"))
+            ids, text_keys = (batch.column(c).to_numpy() for c in ("doc_id", "text_key"))
 
             def texts_of(begin: np.ndarray, end: np.ndarray) -> pa.Array:
                 return pa.array([run.bytes[a:b] for a, b in zip(begin.tolist(), (end + length - 1).tolist())], pa.binary())
@@ -230,33 +256,34 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
             shard = np.where(settled, mixed(doc.astype(np.uint64)), key) % np.uint64(shards)
             sent = pc.if_else(pa.array(settled), pa.scalar(None, pa.binary()), sent)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (shard.astype(np.int64), key.view(np.int64), doc, hashes[run.row[of]], start, end - begin + length - 1)]
+                [pa.array(x) for x in (shard.astype(np.int64), doc, text_keys[run.row[of]], start, end - begin + length - 1)]
                 + [sent],
-                ["shard", "key", "doc_id", "text_hash", "start", "size", "stretch"],
+                ["shard", "doc_id", "text_key", "start", "size", "stretch"],
             )
 
     def compare(table: pa.Table) -> pa.Table:
         waiting = table.filter(pc.is_valid(table["stretch"]))
         repeated, code = _in_smaller(waiting["stretch"].combine_chunks(), waiting["doc_id"].to_numpy())
         whole = [table.filter(pc.is_null(table["stretch"])), waiting.filter(pa.array(repeated))]
-        settled = pa.concat_tables(whole).select(["doc_id", "text_hash", "start", "size"])
+        settled = pa.concat_tables(whole).select(["doc_id", "text_key", "start", "size"])
         table, code = waiting.filter(pa.array(~repeated)), code[~repeated]
         _, first, of = np.unique(code, return_index=True, return_inverse=True)
         one = table.take(pa.array(first))
-        distinct = _repeated_strings(one["key"].to_numpy(), one["doc_id"].to_numpy(), one["stretch"].to_pylist(), length)
+        strings = one["stretch"].to_pylist()
+        distinct = _repeated_strings(_shared_grams(strings, length), one["doc_id"].to_numpy(), strings, length)
         found = [distinct[i] for i in of.tolist()]
         flags = np.concatenate([np.append(f, False) for f in found] or [np.empty(0, bool)]).view(np.int8)
         edges = np.flatnonzero(np.diff(np.concatenate(([0], flags))))
         sizes = np.array([len(f) + 1 for f in found], np.int64)
         of = np.repeat(np.arange(len(found)), sizes)[edges[::2]]
         start = table["start"].to_numpy()[of] + edges[::2] - (np.cumsum(sizes) - sizes)[of]
-        runs = [table[c].to_numpy()[of] for c in ("doc_id", "text_hash")] + [start, edges[1::2] - edges[::2] + length - 1]
+        runs = [table[c].to_numpy()[of] for c in ("doc_id", "text_key")] + [start, edges[1::2] - edges[::2] + length - 1]
         both = pa.concat_tables([settled, pa.table(runs, settled.schema.names)])
         return both.set_column(3, "end", pc.add(both["start"], both["size"]))
 
-    schema = "shard long, key long, doc_id long, text_hash long, start long, size long, stretch binary"
+    schema = "shard long, doc_id long, text_key long, start long, size long, stretch binary"
     sent = texts.mapInArrow(stretches, schema)
-    return sent.groupBy("shard").applyInArrow(compare, "doc_id long, text_hash long, start long, end long")
+    return sent.groupBy("shard").applyInArrow(compare, "doc_id long, text_key long, start long, end long")
 
 
 def _whole(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -278,10 +305,10 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
     in part stay, so that ``kept`` is valid UTF-8. Columns that ``docs`` has
     under the new names are replaced.
     """
-    spans = repeated_stretches(docs, length).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    keys = {"_id": F.col("doc_id").cast("long"), "_hash": F.xxhash64(F.col("text").cast("string"))}
-    spans = spans.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    found = docs.drop("removed", "kept").withColumns(keys).join(spans, ["_id", "_hash"], "left").drop("_id", "_hash")
+    spans = repeated_stretches(docs, length).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    keys = {"_id": F.col("doc_id").cast("long"), "_key": _text_key(F.col("text"))}
+    spans = spans.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    found = docs.drop("removed", "kept").withColumns(keys).join(spans, ["_id", "_key"], "left").drop("_id", "_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

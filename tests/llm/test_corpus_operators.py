@@ -110,6 +110,18 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, common):
     assert PASSAGE.encode() not in rows[40].kept and PASSAGE.encode() in rows[39].kept
 
 
+@pytest.mark.parametrize("longest", [1 << 20, 50])
+def test_strings_of_one_phrase_are_compared_alike(monkeypatch, longest):
+    monkeypatch.setattr(repeats, "LONGEST", longest)
+    rng = random.Random(3)
+    stretches = sorted({"".join(rng.choices("ab", k=rng.randint(5, 12))).encode() for _ in range(60)})
+    doc = np.array([rng.randrange(20) for _ in stretches])
+    found = repeats._repeated_strings(np.zeros(len(doc), np.uint64), doc, stretches, 5)
+    for d, text, repeated in zip(doc, stretches, found):
+        for at, is_repeated in enumerate(repeated):
+            assert is_repeated == any(text[at : at + 5] in t for t, other in zip(stretches, doc) if other < d)
+
+
 def test_language_model_sums_to_one_and_beats_counts(docs, texts):
     model = language_model.count_pairs(docs)
     scorer = language_model.TextScorer(model)
