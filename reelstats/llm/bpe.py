@@ -175,11 +175,14 @@ class WordEncoder:
         if len(self._known) > self._most:
             self._known = {"": b""}
             self._beside.clear()
-        cut = {c: self._cut_chunk(c) for c in chunks if c not in self._known}
-        of = self.encode_words({p for pieces in cut.values() for p in pieces if type(p) is str})
+        known = self._known
+        cut = {c: self._cut_chunk(c) for c in chunks if c not in known}
+        words = {p for pieces in cut.values() for p in pieces if type(p) is str}
+        # Plain lower-case words are often known already, as chunks of their own.
+        of = {w: known[w] for w in words if w in known and w.isascii() and w.isalpha()}
+        of |= {w: array("I", ids).tobytes() for w, ids in self.encode_words(words - of.keys()).items()}
         for chunk, pieces in cut.items():
-            ids = [i for p in pieces for i in (of[p] if type(p) is str else (p,))]
-            self._known[chunk] = array("I", ids).tobytes()
+            known[chunk] = b"".join([of[p] if type(p) is str else array("I", (p,)).tobytes() for p in pieces])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; none for null."""

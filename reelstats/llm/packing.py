@@ -25,11 +25,14 @@ _BUCKETS, _DIMENSIONS, _BITS = 512, 4, 10
 _PROJECTION = np.random.default_rng(7).normal(size=(_BUCKETS, _DIMENSIONS))
 
 
-def curve_cell(ids: np.ndarray) -> np.ndarray:
-    """Grid cell of a document with the given token ids, from its hashed counts."""
-    buckets = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(55)
-    counts = np.sqrt(np.bincount(buckets.astype(np.int64), minlength=_BUCKETS))
-    place = np.tanh(counts @ _PROJECTION / max(1.0, float(np.linalg.norm(counts))))
+def curve_cells(documents: list[bytes]) -> np.ndarray:
+    """Grid cell of every document, given as 32-bit token ids, from its hashed counts."""
+    counts = np.zeros((len(documents), _BUCKETS))
+    for row, ids in zip(counts, documents):
+        buckets = (np.frombuffer(ids, "<u4") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(55)
+        row[:] = np.bincount(buckets.view(np.int64), minlength=_BUCKETS)
+    sizes = np.sqrt(counts.sum(axis=1, keepdims=True))  # the lengths of the vectors of square roots
+    place = np.tanh(np.sqrt(counts, out=counts) @ _PROJECTION / np.maximum(1.0, sizes))
     return np.minimum((place + 1) * (1 << _BITS - 1), (1 << _BITS) - 1).astype(np.int64)
 
 
@@ -72,7 +75,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 4096, end_tok
         own = encoder(sent.value)
         for batch in text_runs(batches):
             ids = [i + closing for i in own.encode(batch.column("text").to_pylist())]
-            keys = hilbert_keys(np.array([curve_cell(np.frombuffer(i, "<u4")) for i in ids]), _BITS)
+            keys = hilbert_keys(curve_cells(ids), _BITS)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(keys)], ["doc_id", "ids", "key"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
