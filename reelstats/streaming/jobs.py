@@ -6,9 +6,10 @@ checkpoint folder, so stopping and starting again with the same folders
 continues where the last committed micro-batch ended. Each ``*_result``
 function reads the job's output as a table.
 
-Sources are read in arrival order (``ingest_time`` for the rating log):
-files of a landing folder are taken oldest first, ``maxFilesPerTrigger``
-at a time.
+Files of a landing folder are taken oldest first, as many per micro-batch as
+fit ``bytes_per_trigger`` (always at least one). The result tables do not
+depend on that order, so files that were written out of step with the
+``ingest_time`` of their rows do no harm.
 """
 
 from __future__ import annotations
@@ -29,19 +30,20 @@ from reelstats.streaming.sinks import BatchFolders
 
 HOUR = 3600
 SESSION_GAP = 1800
+BATCH_BYTES = 64 << 30
 
 
-def read_rating_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+def read_rating_stream(spark: SparkSession, folder: str, glob: str | None = None, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Rating rows landing as Parquet files in ``folder``, oldest file first."""
-    reader = spark.readStream.schema(schema.RATINGS).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema.RATINGS).option("maxBytesPerTrigger", bytes_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
 
 
-def read_line_stream(spark: SparkSession, folder: str, fmt: str = "text", glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, folder: str, fmt: str = "text", glob: str | None = None, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Delivered lines (``value``) landing in ``folder`` as text or Parquet files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if fmt == "text":
@@ -93,7 +95,7 @@ def start_most_rated(ratings: DataFrame, out: str, checkpoint: str, available_no
     every micro-batch (state: one counter per movie id)."""
     counts = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
     sink = BatchFolders(out)
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(sink.write), checkpoint, available_now)
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(sink.write_snapshot), checkpoint, available_now)
 
 
 def most_rated_result(spark: SparkSession, out: str) -> DataFrame:
@@ -107,10 +109,14 @@ HOURLY_TABLE = T.StructType(
         T.StructField("hour", T.LongType()),
         T.StructField("rating_count", T.LongType()),
         T.StructField("final", T.BooleanType()),
-        T.StructField("clock", T.LongType()),
     ]
 )
-HOURLY_FINAL = T.StructType([T.StructField("hour", T.LongType()), T.StructField("rating_count", T.LongType())])
+HOURLY_FINAL = T.StructType([T.StructField(name, T.LongType()) for name in ("hour", "rating_count", "batch")])
+
+
+def _emitted_hours(finals: DataFrame) -> DataFrame:
+    """The count last emitted for every closed hour."""
+    return finals.groupBy("hour").agg(F.max_by("rating_count", "batch").alias("rating_count"))
 
 
 def start_hourly_counts(
@@ -123,11 +129,12 @@ def start_hourly_counts(
     ``ingest_time``, so counts never depend on how rows are cut into
     micro-batches. The streaming state is one counter per hour - a domain
     bounded by the time span, not by the data volume - plus the latest
-    arrival per hour, which gives the arrival clock. The stream is in
-    arrival order, so once the clock passes an hour's end plus the
-    allowance the hour can no longer change: it is marked ``final`` in the
-    hour table, which every micro-batch rewrites, and appended once to the
-    final-hours table in the micro-batch that closed it.
+    arrival per hour, which gives the arrival clock. Once the clock passes
+    an hour's end plus the allowance, the hour is closed: it is marked
+    ``final`` in the hour table, which every micro-batch rewrites, and
+    appended to the final-hours table unless that has it already. Files read
+    out of arrival order can still change a closed hour; its new count is
+    then appended too and replaces the earlier one for readers.
     """
     # Instants without a calendar date (outside years 1-9999) have no hour window.
     hour = F.when(in_calendar("ts"), F.floor(F.col("ts") / HOUR).cast("bigint") * HOUR)
@@ -143,21 +150,15 @@ def start_hourly_counts(
         batch = batch.persist()
         try:
             clock = batch.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
-            earlier = [b for b in table.committed(spark) if b < batch_id]
-            previous = None
-            if earlier:
-                previous = (
-                    spark.read.schema(HOURLY_TABLE).parquet(table.folder(earlier[-1])).agg(F.max("clock")).first()[0]
-                )
             deadline = F.unix_micros(F.timestamp_seconds(F.col("hour") + HOUR + allowance))
-            final_now = (F.lit(clock) > deadline) if clock is not None else F.lit(False)
-            final_before = (F.lit(previous) > deadline) if previous is not None else F.lit(False)
+            closed = F.coalesce(F.lit(clock).cast("bigint") > deadline, F.lit(False))
             hours = batch.where(F.col("hour").isNotNull() & (F.col("rating_count") > 0)).select(
-                "hour", "rating_count", final_now.alias("final"), F.lit(clock).cast("bigint").alias("clock")
+                "hour", "rating_count", closed.alias("final")
             )
-            table.write(hours, batch_id)
-            # Hours that became final with this micro-batch are appended once.
-            finals.write(hours.where(F.col("final") & ~final_before).select("hour", "rating_count"), batch_id)
+            table.write_snapshot(hours, batch_id)
+            emitted = _emitted_hours(finals.all_rows(spark, HOURLY_FINAL, before=batch_id))
+            fresh = hours.where("final").select("hour", "rating_count").join(emitted, ["hour", "rating_count"], "left_anti")
+            finals.write(fresh.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
         finally:
             batch.unpersist()
 
@@ -171,8 +172,8 @@ def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def hourly_final_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Hours emitted once they could no longer change, each exactly once."""
-    rows = BatchFolders(f"{out}/final").all_rows(spark, HOURLY_FINAL)
+    """Closed hours, each once with the count last emitted for it."""
+    rows = _emitted_hours(BatchFolders(f"{out}/final").all_rows(spark, HOURLY_FINAL))
     return rows.select(F.timestamp_seconds("hour").alias("window_start"), "rating_count")
 
 
@@ -186,30 +187,31 @@ def start_rating_dedup(ratings: DataFrame, out: str, checkpoint: str, available_
     equal to null and NaN to NaN) once, with its earliest arrival time.
 
     A streaming aggregate keeps, per rating key, the earliest ``ingest_time``
-    and the first and last micro-batch times in which the key occurred
-    (``current_timestamp()`` is fixed per micro-batch and replayed with it
-    after a restart). In update mode each micro-batch reports only the keys
-    it touched; a key is new exactly when its first and last batch times are
-    equal, and only those rows are appended. The state lives in Spark's state
-    store, keyed by the rating, so no micro-batch rereads earlier output.
+    with the micro-batch that brought it, and the last micro-batch in which
+    the key occurred (``current_timestamp()`` is fixed per micro-batch and
+    replayed with it after a restart). In update mode each micro-batch reports
+    only the keys it touched; a key is appended when both batches are the
+    same, which in arrival order happens once. A copy that arrived earlier
+    but is read later is appended as well, and readers see the earliest.
+    The state lives in Spark's state store, so no micro-batch rereads
+    earlier output.
     """
     keyed = ratings.withColumn("_batch_time", F.current_timestamp())
-    firsts = keyed.groupBy(*RATING_KEY).agg(
-        F.min("ingest_time").alias("ingest_time"),
-        F.min("_batch_time").alias("_first_batch"),
-        F.max("_batch_time").alias("_last_batch"),
-    )
+    arrival = F.struct(F.col("ingest_time").isNull().alias("unknown"), "ingest_time", "_batch_time")
+    firsts = keyed.groupBy(*RATING_KEY).agg(F.min(arrival).alias("_first"), F.max("_batch_time").alias("_last_batch"))
     sink = BatchFolders(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("_first_batch") == F.col("_last_batch"))
-        sink.write(fresh.select(*schema.RATINGS.fieldNames()), batch_id)
+        fresh = batch.where(F.col("_first._batch_time") == F.col("_last_batch"))
+        sink.write(fresh.select(*RATING_KEY, "_first.ingest_time"), batch_id)
 
     return _start(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def rating_dedup_result(spark: SparkSession, out: str) -> DataFrame:
-    return BatchFolders(out).all_rows(spark, schema.RATINGS)
+    """Each distinct rating once, with its earliest arrival."""
+    rows = BatchFolders(out).all_rows(spark, schema.RATINGS)
+    return rows.groupBy(*RATING_KEY).agg(F.min("ingest_time").alias("ingest_time"))
 
 
 # December totals of a genre ---------------------------------------------------------
@@ -244,7 +246,7 @@ def start_genre_month_sums(
             .groupBy("movie_id", "title")
             .agg(F.sum("s").alias("rating_sum"))
         )
-        sink.write(totals, batch_id)
+        sink.write_snapshot(totals, batch_id)
 
     return _start(sums.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
@@ -322,23 +324,24 @@ def user_sessions_result(spark: SparkSession, out: str, gap: int = SESSION_GAP)
 
 
 def start_catalog_upsert(lines: DataFrame, store: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply each micro-batch of catalog lines to a versioned catalog store:
-    delivered ids replace their stored rows and a new version is committed.
-    A replayed batch re-derives its version from the version it started
-    from, so a restart does not apply a batch twice."""
-    q = BatchFolders(quarantine)
-    applied = f"{store}/_applied"
+    """Apply each micro-batch of catalog lines to a versioned catalog store.
+
+    Delivered ids replace their stored rows and a new version is committed.
+    An id that several micro-batches deliver keeps all rows delivered for
+    it, as if they had come at once; ``<checkpoint>/delivered`` holds them.
+    Applying a replayed batch again gives the same catalog.
+    """
+    q, delivered = BatchFolders(quarantine), BatchFolders(f"{checkpoint}/delivered")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        from reelstats.session import path_exists, write_marker
-
-        if path_exists(spark, f"{applied}/{batch_id}"):
-            return
         parsed = parse_movie_lines(batch)
         q.write(parsed.malformed(), batch_id)
-        merged = stores.merge_catalog(stores.read_catalog(spark, store), parsed.valid())
+        rows = parsed.valid()
+        delivered.write(rows, batch_id)
+        now = delivered.all_rows(spark, rows.schema)
+        touched = spark.read.schema(rows.schema).parquet(delivered.folder(batch_id)).select("movie_id")
+        merged = stores.merge_catalog(stores.read_catalog(spark, store), now.join(touched, "movie_id", "left_semi"))
         stores.write_catalog_version(merged, store)
-        write_marker(spark, f"{applied}/{batch_id}")
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)

@@ -4,14 +4,17 @@ tables with the batch answers."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_connection, duckdb_rows, normalized_rows, spark_rows
 from reelstats.plans.reference_sql import reference_sql
 from reelstats.sources import stores
 from reelstats.streaming import jobs
+from reelstats.streaming.sinks import BatchFolders
 
 SQL = reference_sql()
 
@@ -40,10 +43,10 @@ def run_in_two_steps(spark, landing, tmp, start):
     for p in paths[:2]:
         os.link(p, os.path.join(staged, os.path.basename(p)))
     out, ckpt = os.path.join(tmp, "out"), os.path.join(tmp, "ckpt")
-    q = start(jobs.read_rating_stream(spark, staged), out, ckpt)
+    q = start(jobs.read_rating_stream(spark, staged, bytes_per_trigger=1), out, ckpt)
     q.awaitTermination()
     os.link(paths[2], os.path.join(staged, os.path.basename(paths[2])))
-    q = start(jobs.read_rating_stream(spark, staged), out, ckpt)
+    q = start(jobs.read_rating_stream(spark, staged, bytes_per_trigger=1), out, ckpt)
     q.awaitTermination()
     assert q.exception() is None
     return out
@@ -71,6 +74,41 @@ def test_dedup_restart(spark, landing, scratch, data_root):
     assert spark_rows(jobs.rating_dedup_result(spark, out)) == expected(data_root, "stream_rating_dedup")
 
 
+@pytest.fixture()
+def latest_first(landing, scratch):
+    """The same files with their times reversed, so the latest arrivals are read first."""
+    folder = os.path.join(scratch, "latest-first")
+    os.makedirs(folder)
+    for i, path in enumerate(reversed(landing[1])):
+        copy = shutil.copy(path, folder)
+        os.utime(copy, (1_000_000 + i, 1_000_000 + i))
+    return folder
+
+
+def test_hourly_counts_in_any_file_order(spark, latest_first, scratch, data_root):
+    out = os.path.join(scratch, "out")
+    jobs.start_hourly_counts(jobs.read_rating_stream(spark, latest_first, bytes_per_trigger=1), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    hours = jobs.hourly_counts_result(spark, out)
+    assert spark_rows(hours) == expected(data_root, "stream_hourly_rating_counts")
+    clock = spark.read.parquet(latest_first).agg(F.max("ingest_time")).first()[0]
+    closed = hours.where(F.col("window_start") + F.expr("interval 25 hours") < F.lit(clock))
+    assert spark_rows(jobs.hourly_final_windows(spark, out)) == spark_rows(closed)
+    assert len([name for name in os.listdir(f"{out}/hours") if name.startswith("batch=")]) == 2  # of three snapshots
+
+
+def test_dedup_in_any_file_order(spark, latest_first, scratch, data_root):
+    out = os.path.join(scratch, "out")
+    jobs.start_rating_dedup(jobs.read_rating_stream(spark, latest_first, bytes_per_trigger=1), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert spark_rows(jobs.rating_dedup_result(spark, out)) == expected(data_root, "stream_rating_dedup")
+
+
+def test_small_files_share_a_batch(spark, data_root, scratch):
+    landed, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet").repartition(40).write.parquet(landed)
+    jobs.start_most_rated(jobs.read_rating_stream(spark, landed), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert BatchFolders(out).committed(spark) == [0]
+
+
 def test_sessions_restart(spark, landing, scratch, data_root):
     out = run_in_two_steps(spark, landing, scratch, jobs.start_user_sessions)
     assert spark_rows(jobs.user_sessions_result(spark, out)) == expected(data_root, "stream_user_rating_sessions")
@@ -97,8 +135,8 @@ def test_rating_ingest_and_catalog_upsert(spark, scratch, data_root):
     store = os.path.join(scratch, "catalog")
     stores.write_catalog_version(spark.read.parquet(f"{data_root}/sf0.01/movies.parquet"), store)
     mland = os.path.join(scratch, "mlines")
-    spark.read.parquet(f"{data_root}/sf0.01/movie_lines.parquet").coalesce(1).write.text(mland)
-    jobs.start_catalog_upsert(jobs.read_line_stream(spark, mland), store, os.path.join(scratch, "q"), os.path.join(scratch, "c2")).awaitTermination()
+    spark.read.parquet(f"{data_root}/sf0.01/movie_lines.parquet").repartition(3).write.text(mland)
+    jobs.start_catalog_upsert(jobs.read_line_stream(spark, mland, bytes_per_trigger=1), store, os.path.join(scratch, "q"), os.path.join(scratch, "c2")).awaitTermination()
     assert spark_rows(stores.read_catalog(spark, store)) == expected(data_root, "catalog_delivery_merge")
 
 
@@ -127,7 +165,7 @@ def test_dedup_keeps_earliest_copy_across_batches(spark, scratch):
     file(0, [(1, 2, 4.0, 100, 5), (1, 2, 4.0, 100, 3), (3, None, float("nan"), None, 4)])
     file(1, [(1, 2, 4.0, 100, 9), (3, None, float("nan"), None, 10)])
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    jobs.start_rating_dedup(jobs.read_rating_stream(spark, os.path.join(scratch, "in")), out, ckpt).awaitTermination()
+    jobs.start_rating_dedup(jobs.read_rating_stream(spark, os.path.join(scratch, "in"), bytes_per_trigger=1), out, ckpt).awaitTermination()
     rows = sorted((r.user_id, r.ingest_time.second) for r in jobs.rating_dedup_result(spark, out).collect())
     assert rows == [(1, 3), (3, 4)]
 
