@@ -52,8 +52,3 @@ def local_month(epoch_seconds: Column | str, tz: str = "UTC") -> Column:
 def local_year(epoch_seconds: Column | str, tz: str = "UTC") -> Column:
     """Calendar year of the instant in ``tz``; null for a null instant."""
     return F.year(epoch_to_local(epoch_seconds, tz))
-
-
-def epoch_to_timestamp(epoch_seconds: Column | str) -> Column:
-    """The instant as a Spark ``TIMESTAMP`` (time-zone independent value)."""
-    return F.timestamp_seconds(_col(epoch_seconds))

@@ -34,13 +34,3 @@ def per_catalog_title(movies: DataFrame, stats: DataFrame, additive: list[str])
         .groupBy("movie_id", "title")
         .agg(*[F.sum(c).alias(c) for c in additive])
     )
-
-
-def count_rows(df: DataFrame, name: str = "row_count") -> DataFrame:
-    """One row holding the number of rows (0 for an empty table)."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def count_distinct(df: DataFrame, col: str, name: str) -> DataFrame:
-    """One row holding the exact number of distinct non-null values of ``col``."""
-    return df.agg(F.count_distinct(col).alias(name))
