@@ -133,26 +133,38 @@ class WordEncoder:
         ids, known, longest = self._ids.get, self._beside.get, self._longest
         path: list[tuple[int, int] | None] = []
 
-        def last_token(prefix: str, length: int) -> tuple[int, int]:
-            for start in range(max(0, length - longest), length):
-                if (token := ids(prefix[start:])) is None or not self._survives(token):
-                    continue
-                if not start:
-                    return token, 0
-                if (state := path[start - 1]) is None:
-                    state = path[start - 1] = last_token(prefix[:start], start)
-                if (good := known((state[0], token))) is None:
-                    good = self._stands_beside(state[0], token)
-                if good:
-                    return token, start
-            raise ValueError(f"the vocabulary has no token for the end of {prefix!r}")
+        def last_token(word: str) -> tuple[int, int]:
+            """The word's last token and where it starts; settles the states of ``path`` that this takes."""
+            text, length = word + END, len(word)
+            start, stop = max(0, length - longest), len(text)
+            waiting = []  # longer prefixes, each at the start whose state it needs
+            while True:
+                if start == length:
+                    raise ValueError(f"the vocabulary has no token for the end of {text[:stop]!r}")
+                if (token := ids(text[start:stop])) is not None and self._survives(token):
+                    good = True
+                    if start:
+                        if (state := path[start - 1]) is None:
+                            waiting.append((start, length, stop))
+                            length = stop = start
+                            start = max(0, length - longest)
+                            continue
+                        if (good := known((state[0], token))) is None:
+                            good = self._stands_beside(state[0], token)
+                    if good:
+                        if not waiting:
+                            return token, start
+                        path[length - 1] = token, start
+                        start, length, stop = waiting.pop()
+                        continue
+                start += 1
 
         out, before = {}, ""
         for word in sorted(distinct):
             stem = word[:-1]
             shared = len(before) if stem.startswith(before) else len(os.path.commonprefix((before, stem)))
             path[shared:] = [None] * (len(stem) - shared)
-            token, start = last_token(word + END, len(word))
+            token, start = last_token(word)
             tokens = [token]
             while start:
                 token, start = path[start - 1]

@@ -41,6 +41,15 @@ def test_encoding_equals_the_library(docs, texts, vocabulary):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_unbroken_words_equal_the_library(vocabulary):
+    letters = random.Random(7)
+    # Made-up words without a break, as encoded data and ruled lines have them.
+    words = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=5_000)), "".join(letters.choices("acgt", k=5_000)), "-" * 50_000, "=" * 50_000]
+    library = Tokenizer.from_str(vocabulary)
+    for word, ids in zip(words, bpe.WordEncoder(vocabulary).encode(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_packing_gives_every_token_one_place(docs, texts, vocabulary):
     encoder = bpe.WordEncoder(vocabulary)
     pieces = packing.pack_documents(docs, vocabulary, length=64).orderBy("sequence_id", "offset").collect()
