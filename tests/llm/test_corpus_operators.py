@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelstats.llm import bpe, exact_search, language_model, nearest, packing, repeats, sharding, simhash, toxicity, url_filter
 from reelstats.llm.suffix_array import suffix_array
 
@@ -96,6 +97,14 @@ def test_near_duplicates_name_the_smallest_id(docs, texts):
     assert groups[35].component_id == groups[36].component_id == 3
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark, texts):
+    a, b, c, d = (texts[i] for i in (10, 11, 12, 13))
+    rows = [(7, a), (7, a), (9, a), (7, b), (4, c), (9, c), (9, d), (None, d), (None, b), (None, PASSAGE), (None, PASSAGE)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, a), (7, b), (4, c), (9, d), (None, PASSAGE)], key=str)
+
+
 def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(2)
     for n in range(60):
