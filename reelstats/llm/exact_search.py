@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelstats.llm.vectors import best_rows, distinct_rows, matrix, same_width, search_blocks
+from reelstats.llm.vectors import best_rows, distinct_rows, matrix, most_rows_of_an_id, same_width, search_blocks
 
 _AT_ONCE = 256  # queries
 _PROMISING = 64  # candidates whose scores set the first limit
@@ -38,17 +38,18 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     asked_ids = queries["id"].to_numpy()
     rows, ids = distinct_rows(candidates["id"].to_numpy(), wanted, k + 1)  # one more, as a query leaves out itself
     copies = np.array([len(x) for x in ids])
+    enough = (k + 1) * most_rows_of_an_id(ids)
     levels = [(_statistics(asked, s), _statistics(rows, s)) for s in _resolutions(rows.shape[1])]
     size = np.sqrt((asked.astype(float) ** 2).sum(1))[:, None] * np.sqrt((rows.astype(float) ** 2).sum(1)).max() * 1e-9 + 1e-6
     out = []
     for at in range(0, len(asked), _AT_ONCE):
         part = slice(at, at + _AT_ONCE)
         bound = levels[0][0][part] @ levels[0][1].T
-        # k + 1 of the most promising rows reach this score, so k others do.
-        promising = min(max(k + 1, _PROMISING), len(rows))
+        # As many of the most promising rows as have k + 1 ids reach this score, so k other ids do.
+        promising = min(max(enough, _PROMISING), len(rows))
         first = np.argpartition(-levels[-1][0][part] @ levels[-1][1].T, promising - 1, axis=1)[:, :promising]
         reached = np.sort(np.einsum("ij,ikj->ik", asked[part], rows[first]), axis=1)
-        least = reached[:, -k - 1][:, None] if promising > k else np.full((len(bound), 1), -np.inf)
+        least = reached[:, -enough][:, None] if promising >= enough else np.full((len(bound), 1), -np.inf)
         alive = bound >= least - size[part]
         for ours, theirs in levels[1:]:
             columns = np.flatnonzero(alive.any(axis=0))
@@ -61,8 +62,9 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         query = np.repeat(asked_ids[part][i], copies[j])
         found = np.concatenate([ids[x] for x in j]) if len(j) else np.empty(0, np.int64)
         other = query != found
-        out.append(best_rows(query[other], found[other], np.repeat(scores, copies[j])[other], k))
-    return pa.concat_tables(out)
+        hits = {"query_id": query[other], "id": found[other], "score": np.repeat(scores, copies[j])[other]}
+        out.append(best_rows(pa.table(hits), k))
+    return best_rows(pa.concat_tables(out), k)
 
 
 def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -70,7 +72,9 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both inputs have ``id long, vector array<long>`` without nulls in the
     vectors; scores must fit a long. A candidate with the query's own id is
-    left out. Ties go to the smaller id, fewer candidates give fewer rows, and
-    a shorter vector counts as filled up with zeros.
+    left out. Ids may repeat on both sides: a query has one ranking, which lists
+    an id once, with the best score of all their vectors. Ties go to the smaller
+    id, fewer candidates give fewer rows, and a shorter vector counts as filled
+    up with zeros.
     """
     return search_blocks(queries, candidates, lambda a, b: _search(a, b, k), "long", k)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelstats.llm.vectors import best_rows, distinct_rows, matrix, same_width, search_blocks
+from reelstats.llm.vectors import best_rows, distinct_rows, matrix, most_rows_of_an_id, same_width, search_blocks
 
 _LEAF = 256
 _AT_ONCE = 2048  # queries
@@ -77,17 +77,19 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int, slack: float) -> pa
     lengths = (rows**2).sum(axis=1)
     tree = VantageTree(np.column_stack((rows, np.sqrt(lengths.max() - lengths))))
     copies = np.array([len(x) for x in ids])
+    wide = min((k + 1) * most_rows_of_an_id(ids), len(rows))  # these have k + 1 ids
     out = []
     for at in range(0, len(asked), _AT_ONCE):
         part = asked[at : at + _AT_ONCE]
-        _, near = tree.nearest(np.column_stack((part, np.zeros(len(part)))), min(k + 1, len(rows)), slack)
+        _, near = tree.nearest(np.column_stack((part, np.zeros(len(part)))), wide, slack)
         i, place = np.nonzero(near >= 0)
         j = near[i, place]
         scores = np.einsum("ij,ij->i", part[i], rows[j])
         query, found = np.repeat(asked_ids[at : at + _AT_ONCE][i], copies[j]), np.concatenate([ids[x] for x in j])
         other = query != found
-        out.append(best_rows(query[other], found[other], np.repeat(scores, copies[j])[other], k))
-    return pa.concat_tables(out)
+        hits = {"query_id": query[other], "id": found[other], "score": np.repeat(scores, copies[j])[other]}
+        out.append(best_rows(pa.table(hits), k))
+    return best_rows(pa.concat_tables(out), k)
 
 
 def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int, slack: float = 2.5) -> DataFrame:
@@ -95,8 +97,10 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int, slack: fl
 
     Both inputs have ``id long, vector array<float or double>`` without nulls
     in the vectors. Scores are inner products of the original vectors in
-    double precision. A candidate with the query's own id is left out. Equal
-    vectors are found together, and ties go to the smaller id; which of
-    several different vectors that tie for the last place is found stays open.
+    double precision. A candidate with the query's own id is left out. Ids may
+    repeat on both sides: a query has one ranking, which lists an id once, with
+    the best score of all their vectors. Equal vectors are found together, and
+    ties go to the smaller id; which of several different vectors that tie for
+    the last place is found stays open.
     """
     return search_blocks(queries, candidates, lambda a, b: _search(a, b, k, slack), "double", k)

@@ -39,13 +39,18 @@ def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def distinct_rows(ids: np.ndarray, rows: np.ndarray, keep: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct rows, and for each the ``keep`` smallest ids that have it."""
+    """The distinct rows, and for each the ``keep`` smallest distinct ids that have it."""
     order = np.argsort(ids, kind="stable")
     keys = np.ascontiguousarray(rows[order]).view(np.dtype((np.void, rows.dtype.itemsize * rows.shape[1]))).ravel()
     _, first, of = np.unique(keys, return_index=True, return_inverse=True)
     by_row = np.argsort(of, kind="stable")
     ends = np.cumsum(np.bincount(of))
-    return rows[order][first], [ids[order[by_row[a : min(b, a + keep)]]] for a, b in zip(np.concatenate(([0], ends[:-1])), ends)]
+    return rows[order][first], [np.unique(ids[order[by_row[a:b]]])[:keep] for a, b in zip(np.concatenate(([0], ends[:-1])), ends)]
+
+
+def most_rows_of_an_id(ids: list[np.ndarray]) -> int:
+    """How many distinct rows share an id, at most; ``ids`` as ``distinct_rows`` gives them."""
+    return int(np.unique(np.concatenate(ids), return_counts=True)[1].max())
 
 
 def search_blocks(
@@ -62,8 +67,9 @@ def search_blocks(
     Both inputs have ``id, vector``. Rows are dealt by hash into blocks of
     about the given size, every query block meets every candidate block in a
     task of its own, and ``search(queries, candidates)`` returns
-    ``query_id, id, score`` rows, at most ``k`` for each query. The best of
-    all blocks are kept, ties to the smaller id.
+    ``query_id, id, score`` rows, at most ``k`` for each query and none twice.
+    All rows of an id share a block. The best of all blocks are kept, ties to
+    the smaller id.
     """
     queries, candidates = reliable_checkpoint(queries, "queries"), reliable_checkpoint(candidates, "candidates")
     sides = []
@@ -80,11 +86,17 @@ def search_blocks(
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def best_rows(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
-    """The ``k`` highest scores of each query id, ties to the smaller id."""
-    order = np.lexsort((ids, -scores, query))
-    query, ids, scores = query[order], ids[order], scores[order]
-    start = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1]))) if len(query) else np.empty(0, int)
-    place = np.arange(len(query)) - np.repeat(start, np.diff(np.append(start, len(query))))
-    kept = place < k
-    return pa.table({"query_id": query[kept], "id": ids[kept], "score": scores[kept]})
+def best_rows(found: pa.Table, k: int) -> pa.Table:
+    """The ``k`` ids of highest ``score`` for each ``query_id``, ties to the smaller ``id``; an id counts once, with its best score."""
+    query, ids, scores = (found[c].to_numpy() for c in ("query_id", "id", "score"))
+    order = np.lexsort((-scores, ids, query))
+    order = order[_changes(query[order]) | _changes(ids[order])]
+    order = order[np.lexsort((ids[order], -scores[order], query[order]))]
+    start = np.flatnonzero(_changes(query[order]))
+    place = np.arange(len(order)) - np.repeat(start, np.diff(np.append(start, len(order))))
+    return found.take(order[place < k])
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; true for the first."""
+    return np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1]))

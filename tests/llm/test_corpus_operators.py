@@ -196,6 +196,24 @@ def test_vector_searches_equal_brute_force(spark):
     assert [r.id for r in trees if r.query_id == 900] == [i for q, i, _ in want if q == 900]  # copies, smallest ids first
 
 
+def test_vector_searches_list_an_id_once(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i % 200, rng.integers(-20, 20, 16).tolist()) for i in range(500)]  # up to three vectors an id
+    rows += rows[:150] * 3 + [(7, [9] * 16)] * 20
+    best: dict[tuple[int, int], int] = {}
+    for q, a in rows:
+        for i, b in rows if q % 50 in (0, 7) else []:
+            if i != q:
+                best[q, i] = max(best.get((q, i), -(10**9)), sum(x * y for x, y in zip(a, b)))
+    want = [(q, i, best[q, i]) for q in sorted({q for q, _ in best}) for i in sorted((i for p, i in best if p == q), key=lambda i: (-best[q, i], i))[:5]]
+    whole = spark.createDataFrame(rows, "id long, vector array<long>")
+    real = whole.selectExpr("id", "cast(vector as array<double>) vector")
+    exact = exact_search.exact_top_k(whole.where("id % 50 in (0, 7)"), whole, 5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.id, r.score) for r in exact] == want
+    trees = nearest.nearest_vectors(real.where("id % 50 in (0, 7)"), real, 5, slack=1).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.score) for r in trees] == [(q, score) for q, _, score in want]
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "id long, vector array<long>")
