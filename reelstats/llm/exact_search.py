@@ -2,10 +2,11 @@
 
 Vectors are cut into segments, of which only mean and deviation are kept. They
 bound the distance of two vectors from below, and so their inner product from
-above. Bounds over few long segments rule out most candidates, those over more
-and shorter ones most of the rest; only survivors are compared in full. A
-candidate is ruled out only if its bound lies below a score that the query has
-already reached ``k`` times, so the result is exact.
+above. Bounds over few long segments come first, those over more and shorter
+ones only for candidates that the longer ones leave, and only the last
+survivors are all compared in full. At every step the most promising candidates
+are compared as well: a candidate is ruled out only if its bound lies below a
+score that the query has already reached ``k`` times, so the result is exact.
 """
 
 from __future__ import annotations
@@ -31,6 +32,25 @@ def _statistics(rows: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([f(p, axis=1, keepdims=True) * np.sqrt(p.shape[1]) for p in parts if p.shape[1] for f in (np.mean, np.std)], axis=1)
 
 
+def _best(vector: np.ndarray, rows: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], enough: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and scores of all rows that are among the ``enough`` best for a vector, and perhaps of some more.
+
+    ``levels`` holds the statistics of the vector and of the rows, from coarse to fine.
+    """
+    alive, least = np.arange(len(rows)), -np.inf
+    promising = max(enough, _PROMISING)
+    for own, theirs in levels:
+        if len(alive) <= promising:
+            break
+        bound = (theirs if len(alive) == len(rows) else theirs.take(alive, axis=0)) @ own
+        first = alive[np.argpartition(-bound, promising - 1)[:promising]]
+        least = max(least, np.partition(rows[first] @ vector, -enough)[-enough])
+        alive = alive[bound >= least - slack]
+    scores = rows.take(alive, axis=0) @ vector
+    good = scores >= least
+    return alive[good], scores[good]
+
+
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if not queries.num_rows or not candidates.num_rows:
         return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
@@ -38,29 +58,16 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     asked_ids = queries["id"].to_numpy()
     rows, ids = distinct_rows(candidates["id"].to_numpy(), wanted, k + 1)  # one more, as a query leaves out itself
     copies = np.array([len(x) for x in ids])
-    enough = (k + 1) * most_rows_of_an_id(ids)
+    enough = (k + 1) * most_rows_of_an_id(ids)  # so many rows have k + 1 ids
     levels = [(_statistics(asked, s), _statistics(rows, s)) for s in _resolutions(rows.shape[1])]
-    size = np.sqrt((asked.astype(float) ** 2).sum(1))[:, None] * np.sqrt((rows.astype(float) ** 2).sum(1)).max() * 1e-9 + 1e-6
+    slack = np.sqrt((asked.astype(float) ** 2).sum(1)) * np.sqrt((rows.astype(float) ** 2).sum(1)).max() * 1e-9 + 1e-6
     out = []
     for at in range(0, len(asked), _AT_ONCE):
-        part = slice(at, at + _AT_ONCE)
-        bound = levels[0][0][part] @ levels[0][1].T
-        # As many of the most promising rows as have k + 1 ids reach this score, so k other ids do.
-        promising = min(max(enough, _PROMISING), len(rows))
-        first = np.argpartition(-levels[-1][0][part] @ levels[-1][1].T, promising - 1, axis=1)[:, :promising]
-        reached = np.sort(np.einsum("ij,ikj->ik", asked[part], rows[first]), axis=1)
-        least = reached[:, -enough][:, None] if promising >= enough else np.full((len(bound), 1), -np.inf)
-        alive = bound >= least - size[part]
-        for ours, theirs in levels[1:]:
-            columns = np.flatnonzero(alive.any(axis=0))
-            alive[:, columns] &= ours[part] @ theirs[columns].T >= least - size[part]
-        found = [np.flatnonzero(a) for a in alive]
-        exact = [rows[own] @ vector for own, vector in zip(found, asked[part])]
-        good = [score >= limit for score, limit in zip(exact, least[:, 0])]
-        i = np.repeat(np.arange(len(good)), [int(g.sum()) for g in good])
-        j, scores = (np.concatenate([x[g] for x, g in zip(each, good)]) for each in (found, exact))
-        query = np.repeat(asked_ids[part][i], copies[j])
-        found = np.concatenate([ids[x] for x in j]) if len(j) else np.empty(0, np.int64)
+        part = range(at, min(at + _AT_ONCE, len(asked)))
+        best = [_best(asked[i], rows, [(own[i], theirs) for own, theirs in levels], enough, slack[i]) for i in part]
+        j, scores = (np.concatenate(x) for x in zip(*best))
+        query = np.repeat(np.repeat(asked_ids[part.start : part.stop], [len(found) for found, _ in best]), copies[j])
+        found = np.concatenate([ids[x] for x in j])
         other = query != found
         hits = {"query_id": query[other], "id": found[other], "score": np.repeat(scores, copies[j])[other]}
         out.append(best_rows(pa.table(hits), k))

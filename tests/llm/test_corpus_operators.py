@@ -214,6 +214,22 @@ def test_vector_searches_list_an_id_once(spark):
     assert [(r.query_id, r.score) for r in trees] == [(q, score) for q, _, score in want]
 
 
+def test_finer_bounds_skip_what_coarser_ones_rule_out():
+    rows = np.random.default_rng(6).integers(-5, 5, (1000, 16))
+    rows[::2] += 40  # only these can score high
+    coarse, fine = (exact_search._statistics(rows, s) for s in (4, 8))
+    read: set[int] = set()
+
+    class Recorded:
+        def take(self, numbers, axis):
+            read.update(numbers.tolist())
+            return fine.take(numbers, axis)
+
+    found, scores = exact_search._best(rows[0], rows, [(coarse[0], coarse), (fine[0], Recorded())], 100, 1e-6)
+    assert read and read <= set(range(0, 1000, 2))
+    assert sorted(scores)[-100:] == sorted(rows @ rows[0])[-100:] and (rows[found] @ rows[0] == scores).all()
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "id long, vector array<long>")
