@@ -44,7 +44,7 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     letters = {b: chr(b) for b in printable}
@@ -78,7 +78,7 @@ class WordEncoder:
         self._strings = [""] * size
         for token, i in (self._ids | self._special).items():
             self._strings[i] = token
-        self._letters = {i: c for i, c in enumerate(_byte_letters())}
+        self._letters = {i: c for i, c in enumerate(byte_letters())}
         self._ascii = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
         self._beside: dict[tuple[int, int], bool] = {}
         self._whole: dict[int, bool] = {}

@@ -6,11 +6,14 @@ holds ids and digests in place of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, exact_search, language_model, nearest, packing, repeats, sharding, simhash, toxicity, url_filter
+from reelstats.llm import alignment, bpe, exact_search, language_model, nearest, packing, repeats, sharding, simhash, toxicity, url_filter
 from reelstats.llm.vectors import is_finite
+from reelstats.session import reliable_checkpoint
 from reelstats.sources.tables import load_table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -114,3 +117,17 @@ def packed_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in sequences of 4096 tokens, their tokens replaced by a CRC-32."""
     packed = packing.pack_documents(docs, bpe.read_vocabulary(vocabulary or bpe.default_vocabulary()))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Align the tokens of two vocabularies in every document, and look up how common the linked pairs are."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    letters = bpe.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))
+    found = alignment.align_tokens(load_table(spark, base, "documents"), letters, pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    stored = reliable_checkpoint(found.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return alignment.link_counts(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
