@@ -6,12 +6,13 @@ holds ids and digests in place of texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import alignment, bpe, exact_search, language_model, nearest, packing, repeats, sharding, simhash, toxicity, url_filter
+from reelstats.llm import alignment, bpe, centroids, exact_search, language_model, nearest, packing, repeats, sharding, simhash, toxicity, url_filter
 from reelstats.llm.vectors import is_finite
 from reelstats.session import reliable_checkpoint
 from reelstats.sources.tables import load_table
@@ -131,3 +132,22 @@ def aligned_tokens(spark: SparkSession, base: str, folder: str | None = None) ->
     return alignment.link_counts(stored).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Deal all embeddings of 64 components, in whole numbers, to 40 centroids that move five times."""
+    rows = load_table(spark, base, "embeddings").where(is_finite(F.col("embedding")) & (F.size("embedding") == 64))
+    # Bounded before rounding, so that it fits a long.
+    most = float(centroids.MOST)
+    whole = F.transform("embedding", lambda x: F.floor(F.greatest(F.lit(-most), F.least(F.lit(most), x.cast("double") * 256))))
+    start = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256).asc_nulls_last()
+    found, places = centroids.cluster_vectors(rows.select(F.col("vec_id").alias("id"), whole.alias("vector")), start, k=40, rounds=5)
+    dealt = reliable_checkpoint(found, "clustered-vectors")
+    # One row for each centroid.
+    sums = dict(dealt.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, place)).encode()).hexdigest() for place in places.tolist()]
+    about = [(i, sums[i], sum(sums.values()), digests[i]) for i in sums]
+    named = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return dealt.join(F.broadcast(named), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
