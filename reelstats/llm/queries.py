@@ -8,11 +8,27 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import alignment, bpe, centroids, exact_search, language_model, nearest, packing, repeats, sharding, simhash, toxicity, url_filter
+from reelstats.llm import (
+    alignment,
+    bpe,
+    centroids,
+    chat,
+    exact_search,
+    language_model,
+    nearest,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from reelstats.llm.vectors import is_finite
 from reelstats.session import reliable_checkpoint
 from reelstats.sources.tables import load_table
@@ -151,3 +167,40 @@ def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
     return dealt.join(F.broadcast(named), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, turns_out_of_order long"
+)
+
+
+def formatted_conversations(turns: DataFrame, template: chat.ChatTemplate = chat.INSTRUCTIONS) -> DataFrame:
+    """Format conversations (``conv_id, turn, role, text``) and read them back; sizes and digests of what is read."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = None
+        for batch in batches:
+            done = []
+            for conv_id, place, fits, segments in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "place", "in_order", "segments"))):
+                if place == 0:
+                    done += [own] if own else []
+                    own = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
+                formatted = "".join(s["text"] for s in segments)
+                for role, text in template.read(formatted):
+                    own[1] += 1
+                    own[2].update(f"{role}\n{text}\n".encode())
+                learned = template.unescape("".join(s["text"] for s in segments if s["loss"]))
+                own[3] += len(learned)
+                own[4].update(learned.encode())
+                own[5] += len(formatted)
+                own[6] += not fits
+            yield table(done)
+        yield table([own] if own else [])
+
+    def table(rows: list[list]) -> pa.RecordBatch:
+        values = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in rows]
+        kinds = [pa.string() if "string" in c else pa.int64() for c in _DIGESTS.split(", ")]
+        names = [c.split()[0] for c in _DIGESTS.split(", ")]
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in values], kind) for i, kind in enumerate(kinds)], names)
+
+    return chat.format_conversations(turns, template).mapInArrow(read, _DIGESTS)
