@@ -20,7 +20,9 @@ from reelstats.plans import (
     delivery_queries,
     graph_queries,
     models,
+    rating_trends,
     report_jobs,
+    store_builds,
     store_maintenance,
     store_queries,
     streaming_queries,
@@ -30,9 +32,11 @@ _MODULES = (
     report_jobs,
     store_queries,
     delivery_queries,
+    store_builds,
     store_maintenance,
     approximate,
     models,
+    rating_trends,
     graph_queries,
     streaming_queries,
 )

@@ -21,7 +21,7 @@ from reelstats.functions.text import prefix_label
 from reelstats.functions.time import epoch_to_local, local_month
 from reelstats.operators import joins
 from reelstats.operators.aggregates import per_catalog_title, per_movie
-from reelstats.operators.cleaning import usable_ratings
+from reelstats.operators.cleaning import unusable_reason, usable_ratings
 from reelstats.operators.ranking import top_k, top_k_per_group, with_positions
 from reelstats.operators.selection import filter_genre, filter_min_rating, filter_month
 from reelstats.sources import tables
@@ -413,25 +413,11 @@ def december_top_per_year(
 
 # Data quality -------------------------------------------------------------------------
 
-SPAN_START = 946684800  # 2000-01-01T00:00:00Z
-SPAN_END = 1798761600  # 2027-01-01T00:00:00Z
-
-
 def invalid_rating_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rating rows a job cannot use or should distrust, with the first reason."""
-    r = F.col("rating")
-    reason = (
-        F.when(F.col("movie_id").isNull(), "null_movie")
-        .when(r.isNull(), "null_rating")
-        .when(F.isnan(r), "nan_rating")
-        .when((r < 0.5) | (r > 5.0), "off_scale")
-        .when(F.floor(r * 2) != r * 2, "off_step")
-        .when(F.col("ts").isNull(), "null_ts")
-        .when((F.col("ts") < SPAN_START) | (F.col("ts") >= SPAN_END), "ts_outside_span")
-    )
     return (
         tables.ratings(spark, base)
-        .withColumn("reason", reason)
+        .withColumn("reason", unusable_reason())
         .where(F.col("reason").isNotNull())
         .select(*RATING_COLUMNS, "reason")
     )

@@ -5,7 +5,9 @@ from reelstats.plans import (
     delivery_queries,
     graph_queries,
     models,
+    rating_trends,
     report_jobs,
+    store_builds,
     store_maintenance,
     store_queries,
     streaming_queries,
@@ -17,7 +19,9 @@ for module in (
     delivery_queries,
     graph_queries,
     models,
+    rating_trends,
     report_jobs,
+    store_builds,
     store_maintenance,
     store_queries,
     streaming_queries,
