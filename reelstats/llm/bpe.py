@@ -17,6 +17,7 @@ import gc
 import json
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from reelstats.llm.text import text_runs
@@ -215,6 +217,56 @@ class WordEncoder:
         return " ".join(map(self._strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def _latin_words() -> re.Pattern:
+    """Words of a lower-cased text of Latin letters, digits, signs and spaces, as the vocabulary's library cuts them."""
+    kinds: dict[str, str] = {"L": "", "N": ""}
+    for c in map(chr, range(0x21, 0x300)):
+        kind = unicodedata.category(c)[0]
+        kinds[kind] = kinds.get(kind, "") + re.escape(c)
+    letters, digits = kinds["L"], kinds["N"]
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^ \\t\\n\\r{letters}{digits}]+")
+
+
+class MergingEncoder(WordEncoder):
+    """A ``WordEncoder`` that leaves plain Latin texts to ``tiktoken``, whole; for where only the tokens count.
+
+    That library joins any two neighbours that make up a token, the one of
+    lowest rank first. A space stands for the end of a word: it is in no word
+    and joins the last byte before anything else does. Tokens that the merges
+    never bring about are left out. Other texts, and those with special tokens
+    written out, are encoded word by word; few of their words are remembered.
+    """
+
+    def __init__(self, vocabulary: str, most_chunks: int = 100_000):
+        super().__init__(vocabulary, most_chunks)
+        byte_of = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
+        merged = sorted((i for i in self._ids.values() if self._made[i] >= 0 and self._survives(i)), key=self._made.__getitem__)
+        order = [*byte_of, *(letter + END for letter in byte_of), *map(self._strings.__getitem__, merged)]
+
+        def spelled(token: str) -> bytes:
+            return b"".join(map(byte_of.__getitem__, token.removesuffix(END))) + b" " * token.endswith(END)
+
+        self._library = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks={spelled(t): i for i, t in enumerate(order)}, special_tokens={})
+        self._id_of = np.array([self._ids[token] for token in order], "<u4")
+        self._odd = re.compile("[^\t\n\r -~\u00a1-\u0239]")
+        self._latin = _latin_words()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers; none for null."""
+        return [self._encode_plain(t) if t and "<|" not in t and not self._odd.search(t) else super(MergingEncoder, self).encode([t])[0] for t in texts]
+
+    def _encode_plain(self, text: str) -> bytes:
+        words = self._latin.findall(text.lower())
+        words.append("")
+        return self._id_of[np.array(self._library.encode_ordinary(" ".join(words)), np.int64)].tobytes()
+
+
+@lru_cache(maxsize=1)
+def merging_encoder(vocabulary: str) -> MergingEncoder:
+    """The encoder of this process, where only the tokens count."""
+    return MergingEncoder(vocabulary)
+
+
 @lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> WordEncoder:
     """The encoder of this process, which remembers its words from task to task."""

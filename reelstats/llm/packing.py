@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.bpe import encoder
+from reelstats.llm.bpe import merging_encoder
 from reelstats.llm.text import text_runs
 from reelstats.llm.totals import with_running_totals
 from reelstats.session import reliable_checkpoint
@@ -72,7 +72,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 4096, end_tok
     closing = np.array([end_token], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(sent.value)
+        own = merging_encoder(sent.value)
         for batch in text_runs(batches):
             ids = [i + closing for i in own.encode(batch.column("text").to_pylist())]
             keys = hilbert_keys(curve_cells(ids), _BITS)

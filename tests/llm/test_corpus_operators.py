@@ -51,6 +51,16 @@ def test_long_unbroken_words_equal_the_library(vocabulary):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
 
 
+def test_whole_texts_encode_like_single_words(vocabulary):
+    letters = random.Random(9)
+    alphabet = [chr(c) for c in [*range(0x20, 0x7F)] * 3 + [*range(0x80, 0x250)]] + list("\n\t\x1c'sΣ東🙂\u0301")
+    texts = ["".join(letters.choices(alphabet, k=letters.randint(0, 40))) for _ in range(5_000)]
+    texts += [None, "", "  ", "It's <|endoftext|> we'LL", "x" * 5_000, "-" * 50_000]
+    library = Tokenizer.from_str(vocabulary)
+    ids = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(i, "<u4").tolist() for i in bpe.MergingEncoder(vocabulary).encode(texts)] == ids
+
+
 def test_packing_gives_every_token_one_place(docs, texts, vocabulary):
     encoder = bpe.WordEncoder(vocabulary)
     pieces = packing.pack_documents(docs, vocabulary, length=64).orderBy("sequence_id", "offset").collect()
