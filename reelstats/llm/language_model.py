@@ -24,7 +24,7 @@ from reelstats.llm.text import mixed, text_runs, word_hashes, words
 from reelstats.session import run_folder
 
 _START, _END = np.uint64(1), np.uint64(2)
-_SHARD_TOKENS = 8_000_000
+_SHARD_TOKENS = 3_000_000  # a task that adds up a shard takes about 80 bytes for each
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
