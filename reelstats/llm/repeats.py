@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from reelstats.llm.hash_tables import HashTable, write_shard
 from reelstats.llm.suffix_array import LONGEST, suffix_array
-from reelstats.llm.text import mixed, text_runs
+from reelstats.llm.text import mixed, text_runs, unused_names
 from reelstats.session import run_folder
 
 _GRAM = 20
@@ -75,7 +75,8 @@ class _Run:
         self.starts = np.cumsum(sizes) - sizes
         self.bytes = b"".join(texts)
         self.data = np.frombuffer(self.bytes, np.uint8)
-        self.first = self.last = self.gram = self.row = np.empty(0, np.int64)
+        self.first = self.last = self.row = np.empty(0, np.int64)
+        self.gram = np.empty(0, np.uint64)
         if len(self.data) < length:
             return
         gram = _smallest(window_hashes(self.data, _GRAM), length - _GRAM + 1)
@@ -305,15 +306,16 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
     in part stay, so that ``kept`` is valid UTF-8. Columns that ``docs`` has
     under the new names are replaced.
     """
-    spans = repeated_stretches(docs, length).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    keys = {"_id": F.col("doc_id").cast("long"), "_key": _text_key(F.col("text"))}
-    spans = spans.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    found = docs.drop("removed", "kept").withColumns(keys).join(spans, ["_id", "_key"], "left").drop("_id", "_key")
+    spans = repeated_stretches(docs, length).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    own_id, own_key, own_spans = unused_names(docs, "id", "key", "spans")
+    keys = {own_id: F.col("doc_id").cast("long"), own_key: _text_key(F.col("text"))}
+    spans = spans.withColumnsRenamed({"doc_id": own_id, "text_key": own_key, "spans": own_spans})
+    found = docs.drop("removed", "kept").withColumns(keys).join(spans, [own_id, own_key], "left").drop(own_id, own_key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept = [], []
-            for text, spans in zip(batch.column("text"), batch.column("_spans")):
+            for text, spans in zip(batch.column("text"), batch.column(own_spans)):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 runs: list[list[int]] = []
                 for start, end in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
@@ -326,9 +328,9 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
                 edges = [0, *(x for run in runs for x in run), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in runs])
-            own = [c for c in batch.schema.names if c != "_spans"]
+            own = [c for c in batch.schema.names if c != own_spans]
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(removed, spans_type), pa.array(kept, pa.binary())], [*own, "removed", "kept"])
 
     added = StructType.fromDDL("removed array<struct<start:bigint,end:bigint>>, kept binary")
-    return found.mapInArrow(cut, StructType(found.drop("_spans").schema.fields + added.fields))
+    return found.mapInArrow(cut, StructType(found.drop(own_spans).schema.fields + added.fields))
