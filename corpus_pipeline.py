@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import queries, repeats, simhash, toxicity
+from reelstats.llm.text import unused_names
 from reelstats.session import reliable_checkpoint
 from reelstats.sources.tables import load_table
 
@@ -28,12 +29,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     group has none.
     """
     # Stored, so that a row has the same number whenever it is read.
-    rows = reliable_checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, max_bits=4)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = members.groupBy("component_id").agg(first.alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    [row] = unused_names(docs, "row")
+    rows = reliable_checkpoint(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), shingle=4, max_bits=4)
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    kept = members.groupBy("component_id").agg(first.alias(row)).select(row)
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
