@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +37,18 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
+def with_positions(
+    df: DataFrame, order: list[Column], pos_col: str = "pos", stage: Callable[[DataFrame], DataFrame] = reliable_checkpoint
+) -> DataFrame:
     """All rows of ``df`` with their 1-based place in ``order`` (a total order).
 
     The sorted rows get ``monotonically_increasing_id`` (partition index in
     the high bits, row index in the low bits) and are checkpointed so the
     ids cannot change if a task is recomputed. Offsets come from one count
     per partition; that table has as many rows as partitions and is
-    broadcast.
+    broadcast. ``stage`` stores the sorted rows and reads them back.
     """
-    ordered = reliable_checkpoint(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = stage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     offsets = (
         ordered.groupBy(part.alias("_part"))

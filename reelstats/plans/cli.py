@@ -20,6 +20,7 @@ from reelstats.plans import (
     delivery_queries,
     graph_queries,
     models,
+    rating_studies,
     rating_trends,
     report_jobs,
     store_builds,
@@ -36,6 +37,7 @@ _MODULES = (
     store_maintenance,
     approximate,
     models,
+    rating_studies,
     rating_trends,
     graph_queries,
     streaming_queries,

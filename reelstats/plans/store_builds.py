@@ -28,6 +28,20 @@ _DELIVERIES = "delivery_id string, loaded_at timestamp"
 # Clean ratings ------------------------------------------------------------------------
 
 
+def clean_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest usable rating of each movie, with ``times_rated`` and its ``stored_rows``, copies included."""
+    # Copies of a rating differ at most in when they arrived.
+    distinct = ratings.where(unusable_reason().isNull()).groupBy("user_id", "movie_id", "rating", "ts").agg(
+        F.min("ingest_time").alias("ingest_time"), F.count(F.lit(1)).alias("copies")
+    )
+    latest = distinct.groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("ts", "ingest_time", "rating")).alias("latest"),
+        F.count(F.lit(1)).alias("times_rated"),
+        F.sum("copies").alias("stored_rows"),
+    )
+    return latest.select("user_id", "movie_id", "latest.rating", "latest.ts", "latest.ingest_time", "times_rated", "stored_rows")
+
+
 def build_rating_store(ratings: DataFrame, store: str) -> int:
     """Build the clean store of ``ratings``; returns its version.
 
@@ -38,17 +52,6 @@ def build_rating_store(ratings: DataFrame, store: str) -> int:
     all rows.
     """
     spark = ratings.sparkSession
-    reasoned = ratings.withColumn("reason", unusable_reason())
-    # Copies of a rating differ at most in when they arrived.
-    distinct = reasoned.where(F.col("reason").isNull()).groupBy("user_id", "movie_id", "rating", "ts").agg(
-        F.min("ingest_time").alias("ingest_time"), F.count(F.lit(1)).alias("copies")
-    )
-    latest = distinct.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "ingest_time", "rating")).alias("latest"),
-        F.count(F.lit(1)).alias("times_rated"),
-        F.sum("copies").alias("stored_rows"),
-    )
-    clean = latest.select("user_id", "movie_id", "latest.rating", "latest.ts", "latest.ingest_time", "times_rated", "stored_rows")
 
     def fates(written: dict[str, DataFrame]) -> DataFrame:
         none = F.lit(0).cast("long")
@@ -66,8 +69,8 @@ def build_rating_store(ratings: DataFrame, store: str) -> int:
         if counted != stored:
             raise RuntimeError(f"{counted} rows have a fate, but {stored} rows are stored")
 
-    quarantine = reasoned.where(F.col("reason").isNotNull())
-    return versions.commit_tables(spark, store, {"ratings": clean, "quarantine": quarantine, "fates": fates}, check)
+    quarantine = ratings.withColumn("reason", unusable_reason()).where(F.col("reason").isNotNull())
+    return versions.commit_tables(spark, store, {"ratings": clean_ratings(ratings), "quarantine": quarantine, "fates": fates}, check)
 
 
 def current_rating_store(spark: SparkSession, base: str) -> DataFrame:

@@ -70,6 +70,11 @@ class StagedTables:
         _, path = self._paths.pop(id(staged))
         remove_folder(staged.sparkSession, path)
 
+    def drop_all(self) -> None:
+        """Remove everything that is still staged."""
+        for staged, _ in list(self._paths.values()):
+            self.drop(staged)
+
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job made itself in this run."""

@@ -5,6 +5,7 @@ from reelstats.plans import (
     delivery_queries,
     graph_queries,
     models,
+    rating_studies,
     rating_trends,
     report_jobs,
     store_builds,
@@ -19,6 +20,7 @@ for module in (
     delivery_queries,
     graph_queries,
     models,
+    rating_studies,
     rating_trends,
     report_jobs,
     store_builds,
