@@ -36,7 +36,7 @@ from reelstats.session import run_folder
 _GRAM = 20
 _STEP = 64  # most strings that travel in one stretch
 _COMMON = 5_000  # documents
-_RUN_CHARS = 1 << 20
+_RUN_CHARS = 1 << 19
 _SORTED = 1 << 18  # bytes in one suffix array, but for larger groups; short arrays stay in the processor's cache
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -45,7 +45,7 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every run of ``width`` bytes, built up by doubling."""
     hashes, size = {1: data.astype(np.uint64) + np.uint64(1)}, 1
     while size * 2 <= width:
-        h = hashes[size]
+        h = hashes[size] if size & width else hashes.pop(size)
         hashes[size * 2] = h[:-size] * np.uint64(pow(_FACTOR, size, 1 << 64)) + h[size:]
         size *= 2
     out, done = hashes[size], size
