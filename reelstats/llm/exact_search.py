@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelstats.llm.vectors import best_rows, distinct_rows, matrix, most_rows_of_an_id, same_width, search_blocks
+from reelstats.llm.vectors import best_rows, distinct_rows, matrix, of_width, search_blocks, with_ids
 
 _AT_ONCE = 256  # queries
 _PROMISING = 64  # candidates whose scores set the first limit
@@ -51,26 +51,24 @@ def _best(vector: np.ndarray, rows: np.ndarray, levels: list[tuple[np.ndarray, n
     return alive[good], scores[good]
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    if not queries.num_rows or not candidates.num_rows:
-        return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
-    asked, wanted = same_width(matrix(queries["vector"], np.int64), matrix(candidates["vector"], np.int64))
-    asked_ids = queries["id"].to_numpy()
-    rows, ids = distinct_rows(candidates["id"].to_numpy(), wanted, k + 1)  # one more, as a query leaves out itself
-    copies = np.array([len(x) for x in ids])
-    enough = (k + 1) * most_rows_of_an_id(ids)  # so many rows have k + 1 ids
-    levels = [(_statistics(asked, s), _statistics(rows, s)) for s in _resolutions(rows.shape[1])]
+def _index(candidates: pa.Table, k: int) -> dict[str, np.ndarray]:
+    rows, ids = distinct_rows(candidates["id"].to_numpy(), matrix(candidates["vector"], np.int64), k + 1)  # one more, as a query leaves out itself
+    return ids | {"rows": rows} | {f"segments_{s}": _statistics(rows, s) for s in _resolutions(rows.shape[1])}
+
+
+def _search(queries: pa.Table, block: dict[str, np.ndarray], k: int) -> pa.Table:
+    rows = block["rows"]
+    asked, asked_ids = of_width(matrix(queries["vector"], np.int64), rows.shape[1]), queries["id"].to_numpy()
+    enough = (k + 1) * int(block["most_rows"])  # so many rows have k + 1 ids
+    levels = [(_statistics(asked, s), block[f"segments_{s}"]) for s in _resolutions(rows.shape[1])]
     slack = np.sqrt((asked.astype(float) ** 2).sum(1)) * np.sqrt((rows.astype(float) ** 2).sum(1)).max() * 1e-9 + 1e-6
     out = []
     for at in range(0, len(asked), _AT_ONCE):
         part = range(at, min(at + _AT_ONCE, len(asked)))
         best = [_best(asked[i], rows, [(own[i], theirs) for own, theirs in levels], enough, slack[i]) for i in part]
         j, scores = (np.concatenate(x) for x in zip(*best))
-        query = np.repeat(np.repeat(asked_ids[part.start : part.stop], [len(found) for found, _ in best]), copies[j])
-        found = np.concatenate([ids[x] for x in j])
-        other = query != found
-        hits = {"query_id": query[other], "id": found[other], "score": np.repeat(scores, copies[j])[other]}
-        out.append(best_rows(pa.table(hits), k))
+        query = np.repeat(asked_ids[part.start : part.stop], [len(found) for found, _ in best])
+        out.append(best_rows(with_ids(block, query, j, scores), k))
     return best_rows(pa.concat_tables(out), k)
 
 
@@ -84,4 +82,4 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     id, fewer candidates give fewer rows, and a shorter vector counts as filled
     up with zeros.
     """
-    return search_blocks(queries, candidates, lambda a, b: _search(a, b, k), "long", k)
+    return search_blocks(queries, candidates, lambda rows: _index(rows, k), lambda rows, block: _search(rows, block, k), "long", k)

@@ -7,6 +7,7 @@ then rename them, so a repeated or lost task leaves nothing half written.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -31,6 +32,27 @@ def write_shard(folder: str, name: str, shard: int, keys: np.ndarray, values: np
         store.move(made, f"{path}/{name}-{part}-{shard:06d}.npy")
 
 
+def save_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Store small arrays together under ``name``, for ``load_arrays``."""
+    store, path = _located(folder)
+    store.create_dir(path, recursive=True)
+    packed = io.BytesIO()
+    np.savez(packed, **arrays)
+    made = f"{path}/.{uuid.uuid4().hex}"
+    with store.open_output_stream(made) as out:
+        out.write(packed.getbuffer())
+    store.move(made, f"{path}/{name}.npz")
+
+
+def load_arrays(folder: str, name: str) -> dict[str, np.ndarray] | None:
+    """What ``save_arrays`` stored under ``name``; None if nothing was."""
+    store, path = _located(folder)
+    if store.get_file_info(f"{path}/{name}.npz").type == fs.FileType.NotFound:
+        return None
+    with store.open_input_stream(f"{path}/{name}.npz") as source:
+        return dict(np.load(io.BytesIO(source.read())))
+
+
 class HashTable:
     """Read access to a table of ``write_shard``.
 

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, with vantage-point trees.
 
-All vectors are dealt into shards, and every shard is indexed by a tree: a
+All vectors are dealt into shards, and every shard is indexed once by a tree: a
 node splits its vectors at the median distance from a vantage point. A search
 goes to the nearer side first and enters the other one only if it could hold
 something closer than the k-th neighbour so far. By the triangle inequality
@@ -17,78 +17,89 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelstats.llm.vectors import best_rows, distinct_rows, matrix, most_rows_of_an_id, same_width, search_blocks
+from reelstats.llm.vectors import best_rows, distinct_rows, matrix, of_width, search_blocks, with_ids
 
 _LEAF = 256
 _AT_ONCE = 2048  # queries
 
 
-class VantageTree:
-    """A vantage-point tree over the rows of ``points``."""
+def grow_tree(points: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """A vantage-point tree over ``points``: the order to put them in, and the tree's arrays.
 
-    def __init__(self, points: np.ndarray):
-        self.points = points
-        self._root = self._grow(np.arange(len(points)))
-
-    def _grow(self, rows: np.ndarray) -> tuple:
-        if len(rows) <= _LEAF:
-            return (rows,)
-        own = self.points[rows]
-        vantage = own[np.argmax(((own - own.mean(axis=0)) ** 2).sum(axis=1))]
-        away = np.sqrt(((own - vantage) ** 2).sum(axis=1))
-        order = np.argsort(away, kind="stable")
-        half = len(rows) // 2
-        return vantage, away[order[half]], self._grow(rows[order[:half]]), self._grow(rows[order[half:]])
-
-    def nearest(self, queries: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances and row numbers (-1: none) of the ``k`` nearest points found for every query."""
-        found = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
-        self._visit(self._root, queries, np.arange(len(queries)), found, slack)
-        return found
+    A node covers a range of the ordered points and its two children the halves
+    of that range; the children of node ``i`` are ``2i + 1`` and ``2i + 2``.
+    """
+    order, vantages, borders = np.arange(len(points)), {}, {}
 
-    def _visit(self, node: tuple, queries: np.ndarray, asking: np.ndarray, found: tuple[np.ndarray, np.ndarray], slack: float) -> None:
+    def split(node: int, start: int, end: int) -> None:
+        if end - start <= _LEAF:
+            return
+        own = points[order[start:end]]
+        vantages[node] = own[np.argmax(((own - own.mean(axis=0)) ** 2).sum(axis=1))]
+        away = np.sqrt(((own - vantages[node]) ** 2).sum(axis=1))
+        by_distance, half = np.argsort(away, kind="stable"), (end - start) // 2
+        borders[node] = away[by_distance[half]]
+        order[start:end] = order[start:end][by_distance]
+        split(2 * node + 1, start, start + half)
+        split(2 * node + 2, start + half, end)
+
+    split(0, 0, len(points))
+    nodes = max(vantages, default=-1) + 1
+    tree = {"vantages": np.zeros((nodes, points.shape[1])), "borders": np.zeros(nodes)}
+    for node, vantage in vantages.items():
+        tree["vantages"][node], tree["borders"][node] = vantage, borders[node]
+    return order, tree | {"points": points[order]}
+
+
+def search_tree(tree: dict[str, np.ndarray], queries: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """Places among the tree's ordered points (-1: none) of the ``k`` nearest found for every query, in any order."""
+    points, lengths = tree["points"], (tree["points"] ** 2).sum(axis=1)
+    own_lengths = (queries**2).sum(axis=1)
+    best, place = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
+
+    def visit(node: int, start: int, end: int, asking: np.ndarray) -> None:
         if not len(asking):
             return
-        best, row = found
-        if len(node) == 1:
-            points = self.points[node[0]]
-            away = (queries[asking] ** 2).sum(1)[:, None] + (points**2).sum(1) - 2 * queries[asking] @ points.T
+        if end - start <= _LEAF:
+            away = own_lengths[asking, None] + lengths[start:end] - 2 * queries[asking] @ points[start:end].T
             away = np.concatenate((best[asking], np.maximum(away, 0)), axis=1)
-            rows = np.concatenate((row[asking], np.broadcast_to(node[0], (len(asking), len(node[0])))), axis=1)
-            first = np.argpartition(away, best.shape[1] - 1, axis=1)[:, : best.shape[1]]
-            best[asking], row[asking] = np.take_along_axis(away, first, 1), np.take_along_axis(rows, first, 1)
+            places = np.concatenate((place[asking], np.broadcast_to(np.arange(start, end), (len(asking), end - start))), axis=1)
+            first = np.argpartition(away, k - 1, axis=1)[:, :k]
+            best[asking], place[asking] = np.take_along_axis(away, first, 1), np.take_along_axis(places, first, 1)
             return
-        vantage, border, inner, outer = node
-        away = np.sqrt(((queries[asking] - vantage) ** 2).sum(axis=1))
+        half = start + (end - start) // 2
+        inner, outer = (2 * node + 1, start, half), (2 * node + 2, half, end)
+        away, border = np.sqrt(((queries[asking] - tree["vantages"][node]) ** 2).sum(axis=1)), tree["borders"][node]
         inside = away < border
-        self._visit(inner, queries, asking[inside], found, slack)
-        self._visit(outer, queries, asking[~inside], found, slack)
+        visit(*inner, asking[inside])
+        visit(*outer, asking[~inside])
         within = np.abs(away - border) * slack <= np.sqrt(best[asking].max(axis=1))
-        self._visit(outer, queries, asking[inside & within], found, slack)
-        self._visit(inner, queries, asking[~inside & within], found, slack)
+        visit(*outer, asking[inside & within])
+        visit(*inner, asking[~inside & within])
 
+    visit(0, 0, len(points), np.arange(len(queries)))
+    return place
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int, slack: float) -> pa.Table:
-    if not queries.num_rows or not candidates.num_rows:
-        return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-    asked, wanted = same_width(matrix(queries["vector"], float), matrix(candidates["vector"], float))
-    asked_ids = queries["id"].to_numpy()
-    rows, ids = distinct_rows(candidates["id"].to_numpy(), wanted, k + 1)  # one more, as a query leaves out itself
+
+def _index(candidates: pa.Table, k: int) -> dict[str, np.ndarray]:
+    rows, ids = distinct_rows(candidates["id"].to_numpy(), matrix(candidates["vector"], float), k + 1)  # one more, as a query leaves out itself
     lengths = (rows**2).sum(axis=1)
-    tree = VantageTree(np.column_stack((rows, np.sqrt(lengths.max() - lengths))))
-    copies = np.array([len(x) for x in ids])
-    wide = min((k + 1) * most_rows_of_an_id(ids), len(rows))  # these have k + 1 ids
+    order, tree = grow_tree(np.column_stack((np.sqrt(lengths.max() - lengths), rows)))
+    return ids | tree | {"row": order}
+
+
+def _search(queries: pa.Table, block: dict[str, np.ndarray], k: int, slack: float) -> pa.Table:
+    points = block["points"]
+    asked, asked_ids = of_width(matrix(queries["vector"], float), points.shape[1] - 1), queries["id"].to_numpy()
+    wide = min((k + 1) * int(block["most_rows"]), len(points))  # these have k + 1 ids
     out = []
     for at in range(0, len(asked), _AT_ONCE):
         part = asked[at : at + _AT_ONCE]
-        _, near = tree.nearest(np.column_stack((part, np.zeros(len(part)))), wide, slack)
-        i, place = np.nonzero(near >= 0)
-        j = near[i, place]
-        scores = np.einsum("ij,ij->i", part[i], rows[j])
-        query, found = np.repeat(asked_ids[at : at + _AT_ONCE][i], copies[j]), np.concatenate([ids[x] for x in j])
-        other = query != found
-        hits = {"query_id": query[other], "id": found[other], "score": np.repeat(scores, copies[j])[other]}
-        out.append(best_rows(pa.table(hits), k))
+        near = search_tree(block, np.column_stack((np.zeros(len(part)), part)), wide, slack)
+        i, column = np.nonzero(near >= 0)
+        j = near[i, column]
+        scores = np.einsum("ij,ij->i", part[i], points[j, 1:])
+        out.append(best_rows(with_ids(block, asked_ids[at : at + _AT_ONCE][i], block["row"][j], scores), k))
     return best_rows(pa.concat_tables(out), k)
 
 
@@ -103,4 +114,4 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int, slack: fl
     ties go to the smaller id; which of several different vectors that tie for
     the last place is found stays open.
     """
-    return search_blocks(queries, candidates, lambda a, b: _search(a, b, k, slack), "double", k)
+    return search_blocks(queries, candidates, lambda rows: _index(rows, k), lambda rows, block: _search(rows, block, k, slack), "double", k)

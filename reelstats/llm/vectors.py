@@ -1,4 +1,4 @@
-"""Vectors in blocks: which rows take part, and every query block beside every candidate block."""
+"""Vectors in blocks: which rows take part, and a search of every query block in every indexed candidate block."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.session import reliable_checkpoint
+from reelstats.llm.hash_tables import load_arrays, save_arrays
+from reelstats.session import reliable_checkpoint, run_folder
 
 
 def is_finite(vector: Column) -> Column:
@@ -32,31 +33,43 @@ def matrix(vectors: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return out
 
 
-def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both matrices, the narrower one filled up with zero columns."""
-    width = max(a.shape[1], b.shape[1])
-    return tuple(np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
+def of_width(rows: np.ndarray, width: int) -> np.ndarray:
+    """The rows cut or filled up with zeros to ``width`` components."""
+    return np.pad(rows[:, :width], ((0, 0), (0, max(0, width - rows.shape[1]))))
 
 
-def distinct_rows(ids: np.ndarray, rows: np.ndarray, keep: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct rows, and for each the ``keep`` smallest distinct ids that have it."""
+def distinct_rows(ids: np.ndarray, rows: np.ndarray, keep: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The distinct rows, and for each the ``keep`` smallest distinct ids that have it, for ``with_ids``.
+
+    ``ids`` holds these one row after the other, ``ends`` where each row's end,
+    and ``most_rows`` how many distinct rows share an id, at most.
+    """
     order = np.argsort(ids, kind="stable")
     keys = np.ascontiguousarray(rows[order]).view(np.dtype((np.void, rows.dtype.itemsize * rows.shape[1]))).ravel()
     _, first, of = np.unique(keys, return_index=True, return_inverse=True)
     by_row = np.argsort(of, kind="stable")
     ends = np.cumsum(np.bincount(of))
-    return rows[order][first], [np.unique(ids[order[by_row[a:b]]])[:keep] for a, b in zip(np.concatenate(([0], ends[:-1])), ends)]
+    kept = [np.unique(ids[order[by_row[a:b]]])[:keep] for a, b in zip(np.concatenate(([0], ends[:-1])), ends)]
+    every = np.concatenate(kept)
+    most = np.unique(every, return_counts=True)[1].max()
+    return rows[order][first], {"ids": every, "ends": np.cumsum([len(x) for x in kept]), "most_rows": most}
 
 
-def most_rows_of_an_id(ids: list[np.ndarray]) -> int:
-    """How many distinct rows share an id, at most; ``ids`` as ``distinct_rows`` gives them."""
-    return int(np.unique(np.concatenate(ids), return_counts=True)[1].max())
+def with_ids(block: dict[str, np.ndarray], query: np.ndarray, row: np.ndarray, scores: np.ndarray) -> pa.Table:
+    """``query_id, id, score`` for every id of the rows found; a query leaves out itself."""
+    ends = block["ends"][row]
+    copies = np.diff(block["ends"], prepend=0)[row]
+    found = block["ids"][np.arange(copies.sum()) + np.repeat(ends - np.cumsum(copies), copies)]
+    query, scores = np.repeat(query, copies), np.repeat(scores, copies)
+    other = query != found
+    return pa.table({"query_id": query[other], "id": found[other], "score": scores[other]})
 
 
 def search_blocks(
     queries: DataFrame,
     candidates: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
+    index: Callable[[pa.Table], dict[str, np.ndarray]],
+    search: Callable[[pa.Table, dict[str, np.ndarray]], pa.Table],
     score_type: str,
     k: int,
     query_rows: int = 16_384,
@@ -65,23 +78,36 @@ def search_blocks(
     """``query_id, rank, id, score``: the ``k`` highest scores that ``search`` finds for each query.
 
     Both inputs have ``id, vector``. Rows are dealt by hash into blocks of
-    about the given size, every query block meets every candidate block in a
-    task of its own, and ``search(queries, candidates)`` returns
-    ``query_id, id, score`` rows, at most ``k`` for each query and none twice.
-    All rows of an id share a block. The best of all blocks are kept, ties to
-    the smaller id.
+    about the given size. ``index(candidates)`` runs once for every candidate
+    block, and its arrays are stored below the checkpoint folder. Then every
+    query block goes to a task for every candidate block, which reads these
+    arrays; candidates themselves are never sent again. ``search(queries,
+    arrays)`` returns ``query_id, id, score`` rows, at most ``k`` for each
+    query and none twice. All rows of an id share a block. The best of all
+    blocks are kept, ties to the smaller id.
     """
     queries, candidates = reliable_checkpoint(queries, "queries"), reliable_checkpoint(candidates, "candidates")
-    sides = []
-    for df, rows, own in ((queries, query_rows, "q"), (candidates, candidate_rows, "c")):
+    folder = run_folder(queries.sparkSession, "vector-index")
+
+    def store(key: tuple, rows: pa.Table) -> pa.Table:
+        save_arrays(folder, f"block-{key[0].as_py()}", index(rows))
+        return pa.table({"rows": [rows.num_rows]})
+
+    def search_one(key: tuple, rows: pa.Table) -> pa.Table:
+        block = load_arrays(folder, f"block-{key[1].as_py()}")
+        if block is None:  # no candidate was dealt there
+            return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], scores)})
+        return search(rows, block)
+
+    def dealt(df: DataFrame, rows: int, block: str) -> tuple[DataFrame, int]:
         blocks = -(-df.count() // rows) or 1
-        sides.append((df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks).cast("long"))), own, blocks))
-    (left, _, query_blocks), (right, _, candidate_blocks) = sides
-    left = left.withColumn("c", F.explode(F.expr(f"sequence(0L, {candidate_blocks - 1}L)")))
-    right = right.withColumn("q", F.explode(F.expr(f"sequence(0L, {query_blocks - 1}L)")))
-    found = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInArrow(
-        search, f"query_id long, id long, score {score_type}"
-    )
+        return df.withColumn(block, F.pmod(F.xxhash64("id"), F.lit(blocks).cast("long"))), blocks
+
+    scores = {"long": pa.int64(), "double": pa.float64()}[score_type]
+    (left, _), (right, blocks) = dealt(queries, query_rows, "q"), dealt(candidates, candidate_rows, "c")
+    right.groupBy("c").applyInArrow(store, "rows long").agg(F.sum("rows")).collect()  # one number
+    left = left.withColumn("c", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
+    found = left.groupBy("q", "c").applyInArrow(search_one, f"query_id long, id long, score {score_type}")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
