@@ -199,22 +199,47 @@ def test_user_recommendations_exclude_rated(spark, sf001, ratings_pd):
     assert set(got.user_id) == set(ratings_pd.user_id)
 
 
-def test_similarity_with_many_small_blocks(spark, sf001):
+def test_similarity_with_many_chunks(spark, sf001):
     from compare import duckdb_connection, duckdb_rows
     from reelstats.plans import graph_queries
     from reelstats.plans.reference_sql import reference_sql
 
-    got = spark_rows(graph_queries.similar_movies_by_raters(spark, sf001, block_size=40))
+    got = spark_rows(graph_queries.similar_movies_by_raters(spark, sf001, chunk_ratings=20_000))
     assert got == duckdb_rows(duckdb_connection(sf001), reference_sql()["similar_movies_by_raters"])
 
 
-def test_similarity_with_hot_movies_joined(spark, sf001):
-    from compare import duckdb_connection, duckdb_rows
-    from reelstats.plans import graph_queries
-    from reelstats.plans.reference_sql import reference_sql
-
-    got = spark_rows(graph_queries.similar_movies_by_raters(spark, sf001, block_size=40, hot_raters=30))
-    assert got == duckdb_rows(duckdb_connection(sf001), reference_sql()["similar_movies_by_raters"])
+def test_similarity_with_a_hot_movie_and_a_heavy_user(spark):
+    from reelstats.operators.similarity import jaccard_top_k
+
+    # Everyone rated movie 1, user 0 rated all movies, and movie 9 has only that user.
+    edges = [(u, 1) for u in range(100)] + [(0, m) for m in range(2, 10)] + [(u, 2) for u in range(1, 50)] + [(u, 3) for u in range(1, 25)]
+    df = spark.createDataFrame(edges + edges[:30], "user_id long, movie_id long")
+    got = jaccard_top_k(df, k=2, chunk_ratings=10).where("movie_id in (1, 2, 3, 9)").orderBy("movie_id", "rank").collect()
+    assert [tuple(r) for r in got] == [
+        (1, 1, 2, 50, 0.5),
+        (1, 2, 3, 25, 0.25),
+        (2, 1, 1, 50, 0.5),
+        (2, 2, 3, 25, 0.5),
+        (3, 1, 2, 25, 0.5),
+        (3, 2, 1, 25, 0.25),
+        (9, 1, 4, 1, 1.0),
+        (9, 2, 5, 1, 1.0),
+    ]
+    none = df.where("movie_id < 0")
+    assert jaccard_top_k(none).count() == 0 and jaccard_top_k(df.where("movie_id = 1")).count() == 0
+
+
+def test_common_raters_are_counted_alike_in_small_runs():
+    from reelstats.operators.similarity import count_common
+
+    rng = np.random.default_rng(3)
+    users, movies = np.array(sorted({(int(u), int(m)) for u, m in rng.integers(0, 30, (200, 2))})).T
+    raters = {m: set(users[movies == m].tolist()) for m in np.unique(movies).tolist()}
+    names = sorted(raters)
+    want = {(a, b): len(raters[a] & raters[b]) for a in names for b in names if a != b and a % 2 and raters[a] & raters[b]}
+    for cells in (7, 100, 1_000_000):
+        found = count_common(users, movies, movies % 2 == 1, cells)
+        assert {(a, names[b]): n for a, others, common in found for b, n in zip(others.tolist(), common.tolist())} == want
 
 
 @pytest.mark.parametrize("head_places", [5, 1 << 16])
