@@ -104,9 +104,11 @@ def search_blocks(
         return df.withColumn(block, F.pmod(F.xxhash64("id"), F.lit(blocks).cast("long"))), blocks
 
     scores = {"long": pa.int64(), "double": pa.float64()}[score_type]
-    (left, _), (right, blocks) = dealt(queries, query_rows, "q"), dealt(candidates, candidate_rows, "c")
+    (left, query_blocks), (right, blocks) = dealt(queries, query_rows, "q"), dealt(candidates, candidate_rows, "c")
     right.groupBy("c").applyInArrow(store, "rows long").agg(F.sum("rows")).collect()  # one number
     left = left.withColumn("c", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
+    # Blocks are small but long to search: a given number of partitions keeps them from being merged into few tasks.
+    left = left.repartition(min(4 * query_blocks * blocks, 20_000), "q", "c")
     found = left.groupBy("q", "c").applyInArrow(search_one, f"query_id long, id long, score {score_type}")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
