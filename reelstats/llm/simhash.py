@@ -114,7 +114,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     visits = prints.mapInArrow(lambda batches: _visits(batches, max_bits), "anchor long, print long, home boolean")
     homes = visits.where("home").select("anchor", F.col("print").alias("a"))
     guests = visits.select("anchor", F.col("print").alias("b"))
-    met = homes.join(guests, "anchor").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    # Visits are some hundred times as many rows as their source's size suggests, so they are never broadcast.
+    met = homes.join(guests.hint("merge"), "anchor").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
     return met.select("a", "b").distinct()
 
 

@@ -88,6 +88,11 @@ def test_shards_are_contiguous_and_even(docs, texts):
     assert max(abs(s - sum(sizes) / 4) for s in sizes) <= max(r.size for r in rows)
 
 
+def test_visits_of_fingerprints_are_never_broadcast(spark):
+    close = simhash.close_fingerprints(spark.range(3).withColumnRenamed("id", "print"), 4)
+    assert "BroadcastHashJoin" not in close._jdf.queryExecution().executedPlan().toString()
+
+
 def test_close_fingerprints_equal_brute_force(spark):
     rng = random.Random(1)
     prints = {rng.getrandbits(63) for _ in range(300)}
