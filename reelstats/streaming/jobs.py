@@ -24,6 +24,7 @@ from reelstats.functions.time import in_calendar, local_month
 from reelstats.operators.cleaning import usable_ratings
 from reelstats.operators.selection import filter_genre
 from reelstats.operators.sessions import sessionize
+from reelstats.session import StagedTables
 from reelstats.sources import stores
 from reelstats.sources.parsing import parse_movie_lines, parse_timed_rating_lines
 from reelstats.streaming.sinks import BatchFolders
@@ -186,26 +187,31 @@ def start_rating_dedup(ratings: DataFrame, out: str, checkpoint: str, available_
     """Append each distinct rating (equal user, movie, rating and ts, null
     equal to null and NaN to NaN) once, with its earliest arrival time.
 
-    A streaming aggregate keeps, per rating key, the earliest ``ingest_time``
-    with the micro-batch that brought it, and the last micro-batch in which
-    the key occurred (``current_timestamp()`` is fixed per micro-batch and
-    replayed with it after a restart). In update mode each micro-batch reports
-    only the keys it touched; a key is appended when both batches are the
-    same, which in arrival order happens once. A copy that arrived earlier
-    but is read later is appended as well, and readers see the earliest.
-    The state lives in Spark's state store, so no micro-batch rereads
-    earlier output.
+    Each micro-batch is reduced to its distinct ratings, and those that
+    earlier micro-batches appended are left out. The appended table is the
+    only memory of what was seen, so no task holds a share of all keys; a
+    micro-batch reads it once. A copy that arrived earlier but is read later
+    is appended as well, and readers see the earliest.
     """
-    keyed = ratings.withColumn("_batch_time", F.current_timestamp())
-    arrival = F.struct(F.col("ingest_time").isNull().alias("unknown"), "ingest_time", "_batch_time")
-    firsts = keyed.groupBy(*RATING_KEY).agg(F.min(arrival).alias("_first"), F.max("_batch_time").alias("_last_batch"))
     sink = BatchFolders(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("_first._batch_time") == F.col("_last_batch"))
-        sink.write(fresh.select(*RATING_KEY, "_first.ingest_time"), batch_id)
-
-    return _start(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+        distinct = batch.groupBy(*RATING_KEY).agg(F.min("ingest_time").alias("ingest_time"))
+        if not any(b < batch_id for b in sink.committed(batch.sparkSession)):
+            sink.write(distinct, batch_id)
+            return
+        staged = StagedTables("distinct-ratings")
+        arrived = staged.write(distinct)
+        appended = sink.all_rows(batch.sparkSession, schema.RATINGS, before=batch_id)
+        same = [arrived[c].eqNullSafe(appended[c]) for c in RATING_KEY]
+        no_earlier = arrived["ingest_time"].isNull() | (appended["ingest_time"] <= arrived["ingest_time"])
+        # An inner join, as it can send a small micro-batch to the appended rows.
+        known = appended.join(arrived, [*same, no_earlier]).select(*(arrived[c].alias(f"known_{c}") for c in RATING_KEY))
+        fresh = arrived.join(known, [arrived[c].eqNullSafe(F.col(f"known_{c}")) for c in RATING_KEY], "left_anti")
+        sink.write(fresh, batch_id)
+        staged.drop_all()
+
+    return _start(ratings.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def rating_dedup_result(spark: SparkSession, out: str) -> DataFrame:

@@ -168,6 +168,7 @@ def test_dedup_keeps_earliest_copy_across_batches(spark, scratch):
     jobs.start_rating_dedup(jobs.read_rating_stream(spark, os.path.join(scratch, "in"), bytes_per_trigger=1), out, ckpt).awaitTermination()
     rows = sorted((r.user_id, r.ingest_time.second) for r in jobs.rating_dedup_result(spark, out).collect())
     assert rows == [(1, 3), (3, 4)]
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # what was seen isn't held in memory
 
 
 def test_stream_queries_read_tables_stored_as_folders(spark, data_root, scratch):
