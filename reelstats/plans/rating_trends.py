@@ -137,8 +137,8 @@ def rating_cube(spark: SparkSession, base: str) -> DataFrame:
     rates in two months is one rater of the year.
 
     Counts and sums come from one row per movie and month. Raters come from one
-    row per user and genre that holds the months of all their ratings, so no
-    rating is sent once per level.
+    row per user, genre and year that marks the months of all their ratings in
+    the bits of a number, so no rating is sent once per level.
     """
     names = movie_genre_names(tables.movies(spark, base))
     given = epoch_to_local("ts")
@@ -160,11 +160,25 @@ def rating_cube(spark: SparkSession, base: str) -> DataFrame:
     monthly = rated.groupBy("movie_id", "at").agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
     amounts = monthly.join(names, "movie_id").select(genre, "at", "rating_count", "rating_sum")
     amounts = amounts.select("genre", F.inline(levels(F.col("at"))), "rating_count", "rating_sum", F.lit(0).cast("long").alias("raters"))
-    seen = rated.groupBy("user_id", "movie_id").agg(F.collect_set("at").alias("months")).join(names, "movie_id")
-    by_genre = seen.select("user_id", genre, "months").select("user_id", "genre", F.explode("months").alias("at"))
-    users = by_genre.groupBy("user_id", "genre").agg(F.collect_set("at").alias("months"))
-    cells = F.array_distinct(F.flatten(F.transform("months", levels)))
-    raters = users.select("genre", F.inline(cells)).groupBy("genre", "year", "month").agg(F.count(F.lit(1)).alias("raters"))
+    # A time outside the calendar marks no month.
+    bit = F.coalesce(F.expr("shiftleft(1, at.month - 1)"), F.lit(0))
+    seen = rated.select("user_id", "movie_id", F.col("at.year").alias("year"), bit.alias("months")).join(names, "movie_id")
+    yearly = seen.select("user_id", genre, "year", "months").groupBy("user_id", "genre", "year").agg(F.bit_or("months").alias("months"))
+    ever = yearly.groupBy("user_id", "genre").agg(F.bit_or("months").alias("months"))
+
+    marked = F.col("months") != 0
+
+    def count_raters(users: DataFrame, year: Column, every: Column) -> DataFrame:
+        """The users of each genre and ``year`` in every month, and ``every`` for the year."""
+        months = [(m, F.count_if(F.col("months").bitwiseAND(1 << m - 1) != 0)) for m in range(1, 13)]
+        cells = [F.struct(F.lit(m).cast("int").alias("month"), n.alias("raters")) for m, n in [*months, (None, every)]]
+        found = users.groupBy("genre", year.alias("year")).agg(F.array(*cells).alias("cells"))
+        return found.select("genre", "year", F.inline("cells")).where("raters > 0")
+
+    # No row of ``yearly`` is filtered out here, so that Spark computes it once for both.
+    raters = count_raters(yearly, F.col("year"), F.count_if(marked)).unionByName(
+        count_raters(ever, F.lit(None).cast("int"), F.count(F.lit(1)))
+    )
     raters = raters.select("genre", "year", "month", F.lit(0).cast("long").alias("rating_count"), F.lit(0.0).alias("rating_sum"), "raters")
     return amounts.unionByName(raters).groupBy("genre", "year", "month").agg(
         *(F.sum(c).alias(c) for c in ("rating_count", "rating_sum", "raters"))

@@ -88,6 +88,13 @@ def test_cohorts_have_every_month(spark, scratch):
     assert found == [(nov, 0, 2, 2, 1.0), (nov, 1, 2, 0, 0.0), (nov, 2, 2, 0, 0.0), (nov, 3, 2, 1, 0.5), (feb, 0, 1, 1, 1.0)]
 
 
+def test_cube_gathers_no_months_by_user(spark, scratch):
+    write_movies(scratch, [(1, "A", "Drama")])
+    cube = rating_trends.rating_cube(spark, write_ratings(scratch, [(1, 1, 4.0, 0, 0)]))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [user_id" in line and "collect_" in line]
+
+
 def test_cube_levels(spark, scratch):
     write_movies(scratch, [(1, "A", "Drama|War"), (1, "A", "Drama|War"), (1, "B", "war||Drama"), (2, "C", None), (3, "D", "Drama")])
     jan23, jan24, feb24 = _day("2023-01-05"), _day("2024-01-05"), _day("2024-02-05")
