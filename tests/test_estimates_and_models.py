@@ -112,6 +112,31 @@ def test_bias_fit_matches_exact_solution(spark, sf001, usable_pd):
     assert abs(got[got.kind == "mean"].bias.iloc[0] - mu) < 1e-9
 
 
+def test_bias_fit_over_many_cells_moves_neither_ratings_nor_broadcasts(spark, monkeypatch):
+    from reelstats.operators import models as model_ops
+
+    # Made-up ratings: user 0 rated everything, everyone rated movie 0.
+    rows = [(u, m, float(1 + (3 * u + m) % 5)) for u in range(40) for m in range(30) if not u or not m or (u + m) % 3 == 0]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    whole = {(r.kind, r.id): r.bias for r in model_ops.fit_biases(ratings).as_rows().collect()}
+    plans = []
+    solve = model_ops._solve
+
+    def watched(*args):
+        solved = solve(*args)
+        plans.append(solved._jdf.queryExecution().executedPlan().toString())
+        return solved
+
+    monkeypatch.setattr(model_ops, "_solve", watched)
+    monkeypatch.setattr(model_ops, "_CELL_RATINGS", 50)
+    dealt = {(r.kind, r.id): r.bias for r in model_ops.fit_biases(ratings).as_rows().collect()}
+    assert dealt.keys() == whole.keys() and max(abs(dealt[k] - whole[k]) for k in whole) < 1e-9
+    # The stored cells are joined where they lie: above them only the sums are exchanged.
+    above = plans[1].split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in above and above.count("Exchange") == 1
+    assert "BroadcastExchange" not in plans[1]
+
+
 def test_factorization_beats_movie_means(spark, sf001, usable_pd):
     pred = models.movie_rating_factorization(spark, sf001).toPandas()
     rows = usable_pd[usable_pd.ts.notna()]
