@@ -118,7 +118,7 @@ def test_bias_fit_over_many_cells_moves_neither_ratings_nor_broadcasts(spark, mo
     # Made-up ratings: user 0 rated everything, everyone rated movie 0.
     rows = [(u, m, float(1 + (3 * u + m) % 5)) for u in range(40) for m in range(30) if not u or not m or (u + m) % 3 == 0]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
-    whole = {(r.kind, r.id): r.bias for r in model_ops.fit_biases(ratings).as_rows().collect()}
+    whole = {(r.kind, r.id): r.bias for r in model_ops.fit_biases(ratings, tol=1e-3).as_rows().collect()}
     plans = []
     solve = model_ops._solve
 
@@ -129,7 +129,7 @@ def test_bias_fit_over_many_cells_moves_neither_ratings_nor_broadcasts(spark, mo
 
     monkeypatch.setattr(model_ops, "_solve", watched)
     monkeypatch.setattr(model_ops, "_CELL_RATINGS", 50)
-    dealt = {(r.kind, r.id): r.bias for r in model_ops.fit_biases(ratings).as_rows().collect()}
+    dealt = {(r.kind, r.id): r.bias for r in model_ops.fit_biases(ratings, tol=1e-3).as_rows().collect()}
     assert dealt.keys() == whole.keys() and max(abs(dealt[k] - whole[k]) for k in whole) < 1e-9
     # The stored cells are joined where they lie: above them only the sums are exchanged.
     above = plans[1].split("InMemoryRelation")[0]
