@@ -14,11 +14,15 @@ down and divided by content first, which loses none of them:
    spread by the hash of the whole string, so no shard has to hold them all.
 3. A shard builds suffix arrays over its stretches with the difference-cover
    method and compares the leading bytes of neighbours. Each run of equal
-   strings is repeated but for those in its smallest document.
+   equal strings is repeated but for those in its smallest document.
+
+Stretches, spans and texts travel packed: what a task sends to one shard goes as
+compressed tables of many rows, which takes far less disk than single rows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +42,8 @@ _STEP = 64  # most strings that travel in one stretch
 _COMMON = 5_000  # documents
 _RUN_CHARS = 1 << 19
 _SORTED = 1 << 18  # bytes in one suffix array, but for larger groups; short arrays stay in the processor's cache
+_PACKED = 16 << 20  # bytes that a task holds before it sends them, one pack to a shard
+_BUCKETS = 64  # fewest shards of texts and their spans
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -111,6 +117,49 @@ def _in_smaller(texts: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return doc > smallest[code], code
 
 
+def _packs(tables: Iterator[tuple[pa.RecordBatch, np.ndarray]], kind: int = 0) -> Iterator[pa.RecordBatch]:
+    """Rows ``shard, kind, rows``: the tables' rows by the shards given with them, many compressed together."""
+
+    def packs() -> pa.RecordBatch:
+        shard = np.concatenate([s for _, s in held])
+        order = np.argsort(shard, kind="stable")
+        rows = pa.Table.from_batches([b for b, _ in held]).take(pa.array(order)).combine_chunks()
+        cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+        out = []
+        for a, b in zip(cuts, np.append(cuts[1:], len(order))):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as stream:
+                stream.write_table(rows.slice(a, b - a))
+            out.append(sink.getvalue().to_pybytes())
+        columns = [pa.array(shard[order][cuts], pa.int64()), pa.array([kind] * len(out), pa.int32()), pa.array(out, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "kind", "rows"])
+
+    held: list[tuple[pa.RecordBatch, np.ndarray]] = []
+    size = 0
+    for batch, shard in tables:
+        if batch.num_rows:
+            held.append((batch, shard))
+            size += batch.nbytes
+        if size > _PACKED:
+            yield packs()
+            held, size = [], 0
+    if held:
+        yield packs()
+
+
+_PACKS = "shard long, kind int, rows binary"
+
+
+def _unpacked(pack: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(pack.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _bucket(doc_id: pa.Array, text_key: pa.Array, buckets: int) -> np.ndarray:
+    """The shard where a text meets its spans."""
+    parts = (c.fill_null(0).to_numpy().view(np.uint64) for c in (doc_id, text_key))
+    return (mixed(*parts) % np.uint64(buckets)).astype(np.int64)
+
+
 def _count_grams(texts: DataFrame, length: int, shards: int, folder: str) -> None:
     """Write the table ``grams``: those that several documents have, and how many."""
 
@@ -206,8 +255,8 @@ def _compare(batch: list[int], doc: np.ndarray, stretches: list[bytes], length:
         out[batch[of[at]]][at - starts[of[at]]] = True
 
 
-def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id, text_key, start, end`` of repeated text in the rows of ``docs`` (``doc_id, text``).
+def repeated_stretches(docs: DataFrame, buckets: int, length: int = 50) -> DataFrame:
+    """``doc_id, text_key, start, end`` of repeated text in the rows of ``docs`` (``doc_id, text``), packed by ``_bucket``.
 
     Together the rows of a text cover the bytes of its UTF-8 form that lie in
     a repeated string of ``length`` bytes; they can overlap.
@@ -218,11 +267,11 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
         F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_key(F.col("text")).alias("text_key")
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    gram_shards, shards = -(-size // (64 << 20)) or 1, -(-size // (16 << 20)) or 1
+    gram_shards, shards = -(-size // (64 << 20)) or 1, -(-size // (8 << 20)) or 1
     folder = run_folder(docs.sparkSession, "shared-grams")
     _count_grams(texts, length, gram_shards, folder)
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         table = HashTable(folder, "grams", gram_shards, 1)
         for batch in text_runs(batches, _RUN_CHARS):
             run = _Run(batch, length)
@@ -256,13 +305,16 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
             doc, start = ids[run.row[of]], begin - run.starts[run.row[of]]
             shard = np.where(settled, mixed(doc.astype(np.uint64)), key) % np.uint64(shards)
             sent = pc.if_else(pa.array(settled), pa.scalar(None, pa.binary()), sent)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (shard.astype(np.int64), doc, text_keys[run.row[of]], start, end - begin + length - 1)]
-                + [sent],
-                ["shard", "doc_id", "text_key", "start", "size", "stretch"],
-            )
+            numbers = [pa.array(x) for x in (doc, text_keys[run.row[of]], start, end - begin + length - 1)]
+            yield pa.RecordBatch.from_arrays([*numbers, sent], ["doc_id", "text_key", "start", "size", "stretch"]), shard.astype(np.int64)
+
+    def compare(packs: pa.Table) -> pa.Table:
+        spans = repeated(packs).combine_chunks().to_batches()
+        found = _packs((batch, _bucket(batch["doc_id"], batch["text_key"], buckets)) for batch in spans)
+        return pa.Table.from_batches(found, pa.schema([("shard", pa.int64()), ("kind", pa.int32()), ("rows", pa.binary())]))
 
-    def compare(table: pa.Table) -> pa.Table:
+    def repeated(packs: pa.Table) -> pa.Table:
+        table = pa.concat_tables(map(_unpacked, packs["rows"]))
         waiting = table.filter(pc.is_valid(table["stretch"]))
         repeated, code = _in_smaller(waiting["stretch"].combine_chunks(), waiting["doc_id"].to_numpy())
         whole = [table.filter(pc.is_null(table["stretch"])), waiting.filter(pa.array(repeated))]
@@ -282,9 +334,8 @@ def repeated_stretches(docs: DataFrame, length: int = 50) -> DataFrame:
         both = pa.concat_tables([settled, pa.table(runs, settled.schema.names)])
         return both.set_column(3, "end", pc.add(both["start"], both["size"]))
 
-    schema = "shard long, doc_id long, text_key long, start long, size long, stretch binary"
-    sent = texts.mapInArrow(stretches, schema)
-    return sent.groupBy("shard").applyInArrow(compare, "doc_id long, text_key long, start long, end long")
+    sent = texts.mapInArrow(lambda batches: _packs(stretches(batches)), _PACKS)
+    return sent.groupBy("shard").applyInArrow(compare, _PACKS)
 
 
 def _whole(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -306,19 +357,32 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
     in part stay, so that ``kept`` is valid UTF-8. Columns that ``docs`` has
     under the new names are replaced.
     """
-    spans = repeated_stretches(docs, length).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    own_id, own_key, own_spans = unused_names(docs, "id", "key", "spans")
+    own_id, own_key = unused_names(docs, "id", "key")
     keys = {own_id: F.col("doc_id").cast("long"), own_key: _text_key(F.col("text"))}
-    spans = spans.withColumnsRenamed({"doc_id": own_id, "text_key": own_key, "spans": own_spans})
-    found = docs.drop("removed", "kept").withColumns(keys).join(spans, [own_id, own_key], "left").drop(own_id, own_key)
+    texts = docs.drop("removed", "kept").withColumns(keys)
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    buckets = max(_BUCKETS, size // (64 << 20))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packs(((batch, _bucket(batch[own_id], batch[own_key], buckets)) for batch in batches), 1)
+
+    packed = repeated_stretches(docs, buckets, length).unionByName(texts.mapInArrow(deal, _PACKS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        shard, spans_of = None, {}
+        for own_shard, kind, pack in (row for batch in batches for row in zip(*batch.columns)):
+            if own_shard != shard:
+                shard, spans_of = own_shard, defaultdict(list)
+            table = _unpacked(pack)
+            if kind.as_py() == 0:  # a shard's spans come before its texts
+                for doc_id, text_key, start, end in zip(*(c.to_pylist() for c in table.columns)):
+                    spans_of[doc_id, text_key].append((start, end))
+                continue
             removed, kept = [], []
-            for text, spans in zip(batch.column("text"), batch.column(own_spans)):
+            for text, *key in zip(table["text"], table[own_id].to_pylist(), table[own_key].to_pylist()):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 runs: list[list[int]] = []
-                for start, end in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
+                for start, end in sorted(spans_of.get(tuple(key), ())):
                     if runs and start <= runs[-1][1]:
                         runs[-1][1] = max(end, runs[-1][1])
                     else:
@@ -328,9 +392,10 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_characters: bool =
                 edges = [0, *(x for run in runs for x in run), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in runs])
-            own = [c for c in batch.schema.names if c != own_spans]
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(removed, spans_type), pa.array(kept, pa.binary())], [*own, "removed", "kept"])
+            found = table.drop_columns([own_id, own_key]).append_column("removed", pa.array(removed, spans_type))
+            yield from found.append_column("kept", pa.array(kept, pa.binary())).to_batches()
 
     added = StructType.fromDDL("removed array<struct<start:bigint,end:bigint>>, kept binary")
-    return found.mapInArrow(cut, StructType(found.drop(own_spans).schema.fields + added.fields))
+    schema = StructType(texts.drop(own_id, own_key).schema.fields + added.fields)
+    return packed.repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(cut, schema)

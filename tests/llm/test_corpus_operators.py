@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -262,3 +263,13 @@ def test_empty_tables_give_empty_results(spark, vocabulary):
         nearest.nearest_vectors(vectors, vectors, 5),
     ):
         assert found.count() == 0
+
+
+def test_rows_for_one_shard_travel_compressed_together():
+    rng = np.random.default_rng(5)
+    text = rng.choice([b"river", b"stone", b"window", b"garden", b"letter"], (4000, 12))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array([b" ".join(t) for t in text])], ["id", "stretch"])
+    packs = list(repeats._packs(iter([(batch, np.arange(4000) % 3)] * 2)))
+    assert [p.num_rows for p in packs] == [3] and packs[0].nbytes < batch.nbytes
+    for shard, _, rows in zip(*packs[0].columns):
+        assert repeats._unpacked(rows)["id"].to_pylist() == [*range(shard.as_py(), 4000, 3)] * 2
