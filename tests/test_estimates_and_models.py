@@ -254,6 +254,34 @@ def test_similarity_with_a_hot_movie_and_a_heavy_user(spark):
     assert jaccard_top_k(none).count() == 0 and jaccard_top_k(df.where("movie_id = 1")).count() == 0
 
 
+@pytest.mark.parametrize("most_raters", [0, 8, 15, 1000])
+def test_similarity_is_the_same_wherever_popular_movies_begin(spark, most_raters):
+    from reelstats.operators.similarity import jaccard_top_k
+
+    rng = np.random.default_rng(11)
+    edges = sorted({(int(u), int(m * m / 40)) for u, m in rng.integers(0, 40, (400, 2))} | {(3, m) for m in range(45)})
+    raters = {m: {u for u, other in edges if other == m} for _, m in edges}
+    want = []
+    for a in raters:
+        scored = [(-len(raters[a] & raters[b]) / len(raters[a] | raters[b]), -len(raters[a] & raters[b]), b) for b in raters if b != a and raters[a] & raters[b]]
+        want += [(a, rank, b, -common, -score) for rank, (score, common, b) in enumerate(sorted(scored)[:4], 1)]
+    got = jaccard_top_k(spark.createDataFrame(edges, "user_id long, movie_id long"), 4, 50, most_raters).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_common_raters_of_many_movies_need_no_table_of_all_pairs():
+    import tracemalloc
+
+    from reelstats.operators.similarity import count_common
+
+    movies = np.arange(60_000)
+    tracemalloc.start()
+    found = sum(len(others) for _, others, _ in count_common(movies // 2, movies, movies % 3 == 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 20_000 and peak < 16 << 20
+
+
 def test_common_raters_are_counted_alike_in_small_runs():
     from reelstats.operators.similarity import count_common
 
