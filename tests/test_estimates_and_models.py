@@ -269,6 +269,21 @@ def test_similarity_is_the_same_wherever_popular_movies_begin(spark, most_raters
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_candidates_keep_the_most_similar_movies():
+    from reelstats.operators.similarity import _best, _candidates
+
+    rng = np.random.default_rng(5)
+    for size in (3, 640, 641, 5000):
+        for own in (4, 50):
+            common = np.minimum(rng.zipf(1.8, size), own)
+            theirs = common + rng.integers(0, 30, size)
+            jaccard = common / (own + theirs - common)
+            near = _candidates(common, theirs[::64], own, 10)
+            best = near[_best(near, common[near], jaccard[near], 10)]
+            assert best.tolist() == _best(np.arange(size), common, jaccard, 10).tolist()
+            assert (size, own) != (5000, 50) or len(near) < size / 2
+
+
 def test_common_raters_of_many_movies_need_no_table_of_all_pairs():
     import tracemalloc
 
